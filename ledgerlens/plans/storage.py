@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,3 +39,50 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder, for tables a job writes."""
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        df = reader.parquet(path)
+        df.schema  # resolves the files
+        return df
+    except AnalysisException:
+        return None
+
+
+def upsert(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
+    """Merge ``df`` into the Parquet table at ``path`` by ``keys``.
+
+    The table is partitioned by a hash bucket of the key. Only buckets that
+    receive rows are rewritten: their stored rows whose key is not in ``df`` are
+    kept, the rest are replaced by ``df``'s rows. The merged buckets are
+    checkpointed before the overwrite, so the write never reads the files it
+    replaces, and rerunning the same merge gives the same table.
+    """
+    spark = df.sparkSession
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    incoming = df.withColumn("_bucket", bucket)
+    existing = read_if_exists(spark, path)
+    if existing is None:
+        merged = incoming
+    else:
+        touched = incoming.select("_bucket").distinct()
+        kept = (
+            existing.join(touched, "_bucket", "left_semi")
+            .join(incoming.select(*keys), keys, "left_anti")
+        )
+        merged = materialize(incoming.unionByName(kept.select(*incoming.columns)), "upsert")
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(path)
+    )
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`upsert`, without its bucket column."""
+    df = spark.read.parquet(path)
+    return df.drop("_bucket") if "_bucket" in df.columns else df
