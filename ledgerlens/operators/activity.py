@@ -16,11 +16,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import money, seconds_between
 from ledgerlens.operators.features import NEAR_THRESHOLD_HIGH, NEAR_THRESHOLD_LOW
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _epoch_seconds(c):
-    return seconds_between(_EPOCH, c)
+    return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
 def bank_activity_summary(transfers: DataFrame) -> DataFrame:

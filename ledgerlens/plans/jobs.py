@@ -12,6 +12,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -524,3 +525,29 @@ def stream_structuring_watch(spark, tables_dir, out_dir: str | None = None) -> D
 def upsert_account_features(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     out = out_dir or scratch_path(spark, "feature_upserts")
     return streams.upsert_account_features(spark, _ledger_source(spark, tables_dir), out)
+
+
+# Reference SQL (DuckDB) stating what many of the jobs above return, over views
+# named ledger, bank_accounts and pattern_lines. Each query's file lives in
+# ./sql under the job's name; _common.sql holds the shared validation,
+# feature and rule steps.
+
+_SQL_DIR = Path(__file__).parent / "sql"
+
+
+def reference_sql(name: str) -> str | None:
+    """DuckDB SQL for job ``name``, or None when its result cannot be stated in SQL."""
+    path = _SQL_DIR / f"{name}.sql"
+    if not path.exists():
+        return None
+    common = (_SQL_DIR / "_common.sql").read_text().strip()
+    body = path.read_text().strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {common},\n{body[5:]}"
+    return f"WITH {common}\n{body}"
+
+
+def reference_queries() -> dict[str, str]:
+    """Every job name with reference SQL, mapped to that SQL."""
+    names = sorted(p.stem for p in _SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+    return {name: reference_sql(name) for name in names}
