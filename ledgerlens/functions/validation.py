@@ -22,9 +22,22 @@ CHECKS = ["timestamp", "bank", "account", "amount", "label"]
 
 
 def parse_ledger_time(c: Column) -> Column:
-    """Parse ledger time text to TIMESTAMP_NTZ; null when malformed or impossible."""
-    parts = [F.regexp_extract(c, _TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    return F.try_make_timestamp_ntz(*parts, F.lit(0))
+    """Parse ledger time text to TIMESTAMP_NTZ; null when malformed or impossible.
+
+    One pattern match checks the shape; the five fields are then cut at the
+    separators, and an impossible date or time gives null.
+    """
+    date_part = F.substring_index(c, " ", 1)
+    time_part = F.substring_index(c, " ", -1)
+    fields = [
+        F.substring_index(date_part, "/", 1),
+        F.substring_index(F.substring_index(date_part, "/", 2), "/", -1),
+        F.substring_index(date_part, "/", -1),
+        F.substring_index(time_part, ":", 1),
+        F.substring_index(time_part, ":", -1),
+    ]
+    ints = [f.try_cast("int") for f in fields]
+    return F.when(c.rlike(_TIME_PATTERN), F.try_make_timestamp_ntz(*ints, F.lit(0)))
 
 
 def _amount_ok(c: Column) -> Column:
@@ -36,7 +49,7 @@ def _account_ok(c: Column) -> Column:
 
 
 def failing_check(
-    timestamp: Column,
+    parsed_time: Column,
     from_bank: Column,
     to_bank: Column,
     from_account: Column,
@@ -45,10 +58,13 @@ def failing_check(
     amount_paid: Column,
     is_laundering: Column,
 ) -> Column:
-    """The name of the first failing check, or null for a valid line."""
+    """The name of the first failing check, or null for a valid line.
+
+    ``parsed_time`` is the line's time as parsed by :func:`parse_ledger_time`.
+    """
     bank_ok = F.coalesce(is_digit_text(from_bank) & is_digit_text(to_bank), F.lit(False))
     return (
-        F.when(parse_ledger_time(timestamp).isNull(), F.lit("timestamp"))
+        F.when(parsed_time.isNull(), F.lit("timestamp"))
         .when(~bank_ok, F.lit("bank"))
         .when(~(_account_ok(from_account) & _account_ok(to_account)), F.lit("account"))
         .when(~(_amount_ok(amount_received) & _amount_ok(amount_paid)), F.lit("amount"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.storage import materialize
+from ledgerlens.plans.storage import materialize, reuse
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     checkpointed, so lineage stays one round deep and a lost executor only
     recomputes the current round.
     """
-    links = materialize(_undirected(edges), "component_edges")
+    links = reuse(_undirected(edges))
     labels = materialize(nodes.select("id").distinct().withColumn("label", F.col("id")), "labels")
     while True:
         offered = links.join(labels.withColumnRenamed("id", "src"), "src").select(
@@ -36,12 +36,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = best.join(hop, "label", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")
         )
+        # Written out every round: that cuts both lineage and the query plan,
+        # which would otherwise grow by one join per round.
         jumped = materialize(jumped, "labels")
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+            .agg(F.count_if(F.col("label") != F.col("_old")))
+            .first()[0]
         )
         labels = jumped
         if changed == 0:
@@ -89,7 +90,7 @@ def counterparty_two_hop(transfers: DataFrame, account_id: str) -> DataFrame:
         .groupBy(F.col("b").alias("account_id"))
         .agg(F.count(F.lit(1)).alias("transfer_count"))
     )
-    first = materialize(first, "two_hop_first")
+    first = reuse(first)
     ring = first.select(F.col("account_id").alias("a"))
     second = (
         hops.join(ring, "a", "left_semi")

@@ -16,12 +16,15 @@ from ledgerlens.schemas import ACCOUNT_FIELDS, RAW_FIELDS, TRANSFER_COLUMNS
 
 
 def check_lines(raw: DataFrame) -> DataFrame:
-    """Raw lines plus ``reason``: the first failing check, null when valid."""
+    """Raw lines plus ``reason``: the first failing check, null when valid.
+
+    Also carries ``_time``, the parsed time, so typing does not parse twice.
+    """
     c = F.col
-    return raw.withColumn(
+    return raw.withColumn("_time", parse_ledger_time(c("timestamp"))).withColumn(
         "reason",
         failing_check(
-            c("timestamp"),
+            c("_time"),
             c("from_bank"),
             c("to_bank"),
             c("from_account"),
@@ -39,7 +42,7 @@ def type_lines(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     c = F.col
     return checked.select(
         "line_no",
-        parse_ledger_time(c("timestamp")).alias("timestamp"),
+        c("_time").alias("timestamp"),
         normalize_bank(c("from_bank")).alias("from_bank"),
         "from_account",
         normalize_bank(c("to_bank")).alias("to_bank"),

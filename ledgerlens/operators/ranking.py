@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.storage import materialize
+from ledgerlens.plans.storage import reuse
 
 
 def ordered_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -27,8 +27,9 @@ def ordered_rank(df: DataFrame, order: list[Column], name: str = "rank") -> Data
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    # Materialize once so the counts and the numbering see the same partitions.
-    sorted_df = materialize(sorted_df, "ranked")
+    # Kept so the counts and the numbering read the same sorted partitions; a
+    # recomputed block sorts the same rows the same way, so ids stay stable.
+    sorted_df = reuse(sorted_df)
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
     by_part = dict(sorted((r["_part"], r["_n"]) for r in counts))
     parts = sorted(by_part)

@@ -84,7 +84,17 @@ class Scope:
         return reduce(lambda x, y: x & y, preds, F.lit(True))
 
     def apply(self, transfers: DataFrame) -> DataFrame:
-        return transfers.where(self.predicate())
+        """Rows passing every set bound; on a day-partitioned transfers table the
+        date bounds also prune partitions."""
+        pred = self.predicate()
+        if "day" in transfers.columns:
+            start = _as_date(self.start_date, "start_date")
+            end = _as_date(self.end_date, "end_date")
+            if start is not None:
+                pred = pred & (F.col("day") >= F.lit(start))
+            if end is not None:
+                pred = pred & (F.col("day") <= F.lit(end))
+        return transfers.where(pred)
 
 
 def filter_scope(transfers: DataFrame, scope: Scope | None = None) -> DataFrame:

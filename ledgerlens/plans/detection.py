@@ -17,7 +17,7 @@ from ledgerlens.operators.features import account_features
 from ledgerlens.operators.rules import rule_scores
 from ledgerlens.operators.scope import Scope, filter_scope
 from ledgerlens.operators.scoring import hybrid_scores, risk_tiers
-from ledgerlens.plans.storage import materialize
+from ledgerlens.plans.storage import reuse
 from ledgerlens.schemas import LOW
 
 
@@ -32,7 +32,7 @@ def score_accounts(
     """Every account in scope with features, scores, tier and action."""
     features = account_features(filter_scope(transfers, scope))
     if use_model:
-        features = materialize(features, "features")
+        features = reuse(features)
     scores = hybrid_scores(features, use_model=use_model, seed=seed)
     return risk_tiers(scores, high, medium)
 

@@ -37,9 +37,24 @@ def ingest_transactions(
         "line_no", *RAW_FIELDS, "reason"
     )
     base = out_dir.rstrip("/")
-    transfers.write.mode("overwrite").parquet(f"{base}/transfers")
+    # Partitioned by calendar day so date scopes prune whole folders.
+    (
+        transfers.withColumn("day", F.to_date("timestamp"))
+        .write.mode("overwrite")
+        .partitionBy("day")
+        .parquet(f"{base}/transfers")
+    )
     quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/transfers")
+    return read_transfers_table(spark, f"{base}/transfers")
+
+
+def read_transfers_table(spark: SparkSession, path: str) -> DataFrame:
+    """The typed transfers table written by :func:`ingest_transactions`.
+
+    Keeps the ``day`` partition column so that :class:`~ledgerlens.operators.scope.Scope`
+    date bounds prune partitions; analytics ignore the extra column.
+    """
+    return spark.read.parquet(path)
 
 
 def ingest_accounts(spark: SparkSession, accounts: DataFrame, table_path: str) -> DataFrame:

@@ -35,7 +35,7 @@ from ledgerlens.operators.scope import (
     lookback_scope,
 )
 from ledgerlens.plans import detection, ingest, preparation, threshold
-from ledgerlens.plans.storage import materialize, scratch_path
+from ledgerlens.plans.storage import reuse, scratch_path
 from ledgerlens.schemas import RULE_CURRENCY, RULE_FAN, RULE_NAMES, RULE_RAPID, RULE_STRUCTURING
 from ledgerlens.sources import csv, tables
 from ledgerlens.streaming import ledger_stream as streams
@@ -98,9 +98,10 @@ def read_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or scratch_path(spark, "ingest")
-    return ingest.ingest_transactions(
+    written = ingest.ingest_transactions(
         spark, tables.ledger(spark, tables_dir), tables.pattern_lines(spark, tables_dir), out
     )
+    return written.drop("day")
 
 
 def ingest_accounts(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
@@ -340,7 +341,7 @@ def score_context(spark, tables_dir) -> DataFrame:
 
 
 def isolation_forest(spark, tables_dir, seed: int = 42) -> DataFrame:
-    feats = materialize(_features(spark, tables_dir), "features")
+    feats = reuse(_features(spark, tables_dir))
     model = IsolationForest(seed=seed).fit(feats)
     return model.transform(feats.select("account_id", *IsolationForest().features)).select(
         "account_id", "raw_score"
@@ -348,7 +349,7 @@ def isolation_forest(spark, tables_dir, seed: int = 42) -> DataFrame:
 
 
 def hybrid_score(spark, tables_dir, seed: int = 42) -> DataFrame:
-    feats = materialize(_features(spark, tables_dir), "features")
+    feats = reuse(_features(spark, tables_dir))
     return scoring.hybrid_scores(feats, use_model=True, seed=seed).select(
         "account_id", "ml_score", "rule_score", "hybrid_score", "triggered_rules", "ml_model_used"
     )

@@ -12,7 +12,7 @@ from ledgerlens.functions import normalize_bank
 from ledgerlens.operators.endpoints import account_keys
 from ledgerlens.operators.labels import label_transactions, read_pattern_blocks
 from ledgerlens.operators.sampling import NORMAL_RATE, SAMPLE_SEED, stratified_sample
-from ledgerlens.plans.storage import materialize
+from ledgerlens.plans.storage import reuse
 from ledgerlens.sources.csv import read_accounts_text, write_accounts, write_transactions
 
 
@@ -51,10 +51,10 @@ def prepare_dataset(
     Writes ``<out_dir>/transactions`` and ``<out_dir>/accounts``, replacing them.
     """
     base = out_dir.rstrip("/")
-    labels = materialize(read_pattern_blocks(pattern_lines), "labels")
-    sample = materialize(label_transactions(stratified_sample(raw_ledger, rate, seed), labels), "sample")
+    labels = reuse(read_pattern_blocks(pattern_lines))
+    sample = reuse(label_transactions(stratified_sample(raw_ledger, rate, seed), labels))
     write_transactions(sample, f"{base}/transactions")
-    ends = materialize(sample_endpoints(sample), "endpoints")
+    ends = reuse(sample_endpoints(sample))
     keyed = account_keys(accounts)
     kept = keyed.join(
         ends,

@@ -19,8 +19,16 @@ def read_raw_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Every ledger line as exported: ``line_no`` and the eleven fields as text.
 
     Nothing is trimmed, parsed or inferred; malformed and repeated lines stay.
+    Validation costs CPU per line, so an export that arrives in fewer splits
+    than the session has cores (a small file written as one row group) is
+    spread by line number first; a large export already has enough splits and is
+    left as read.
     """
-    return spark.read.schema(RAW_LEDGER_SCHEMA).parquet(path)
+    df = spark.read.schema(RAW_LEDGER_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, "line_no")
+    return df
 
 
 def read_bank_accounts(spark: SparkSession, path: str) -> DataFrame:
