@@ -114,18 +114,24 @@ def label_transactions(raw_ledger: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("pattern_type").alias("_type"),
         F.col("attempt_id").alias("_attempt"),
     )
-    joined = keyed.join(lab, "_key", "left")
-    illicit = F.col("is_laundering") == "1"
+    # Only keyed (illicit) lines go through the join; the rest never shuffle,
+    # so the null key of the vast majority cannot pile up in one partition.
+    matched_side = keyed.where(F.col("_key").isNotNull()).join(lab, "_key", "left")
     matched = F.col("_attempt").isNotNull()
-    return joined.select(
+    labelled = matched_side.select(
+        "line_no",
+        *RAW_FIELDS,
+        F.when(matched, F.col("_type")).otherwise(F.lit(UNSPECIFIED)).alias("pattern_type"),
+        F.when(matched, F.col("_attempt")).otherwise(F.lit(-1)).cast("long").alias("attempt_id"),
+    )
+    illicit = F.col("is_laundering") == "1"
+    unkeyed = keyed.where(F.col("_key").isNull()).select(
         "line_no",
         *RAW_FIELDS,
-        F.when(illicit & matched, F.col("_type"))
-        .when(illicit, F.lit(UNSPECIFIED))
-        .otherwise(F.lit(NO_PATTERN))
-        .alias("pattern_type"),
-        F.when(illicit & matched, F.col("_attempt")).otherwise(F.lit(-1)).cast("long").alias("attempt_id"),
+        F.when(illicit, F.lit(UNSPECIFIED)).otherwise(F.lit(NO_PATTERN)).alias("pattern_type"),
+        F.lit(-1).cast("long").alias("attempt_id"),
     )
+    return labelled.unionByName(unkeyed)
 
 
 def typology_distribution(labelled: DataFrame) -> DataFrame:
