@@ -25,10 +25,13 @@ def read_raw_ledger(spark: SparkSession, path: str) -> DataFrame:
     left as read.
     """
     df = spark.read.schema(RAW_LEDGER_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, "line_no")
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the export as is.
+        return df
+    return df.repartition(cores, "line_no") if splits < cores else df
 
 
 def read_bank_accounts(spark: SparkSession, path: str) -> DataFrame:
