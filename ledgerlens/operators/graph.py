@@ -29,22 +29,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = materialize(nodes.select("id").distinct().withColumn("label", F.col("id")), "labels")
     while True:
         offered = links.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
+            F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_own")
+        )
+        # Each node's own label rides along, so convergence needs no extra join.
+        best = (
+            labels.select("id", "label", F.col("label").alias("_own"))
+            .unionByName(offered)
+            .groupBy("id")
+            .agg(F.min("label").alias("label"), F.max("_own").alias("_old"))
         )
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         hop = best.select(F.col("id").alias("label"), F.col("label").alias("_via"))
         jumped = best.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")
+            "id",
+            F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label"),
+            "_old",
         )
         # Written out every round: that cuts both lineage and the query plan,
         # which would otherwise grow by one join per round.
         jumped = materialize(jumped, "labels")
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .agg(F.count_if(F.col("label") != F.col("_old")))
-            .first()[0]
-        )
-        labels = jumped
+        changed = jumped.agg(F.count_if(F.col("label") != F.col("_old"))).first()[0]
+        labels = jumped.drop("_old")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
 
