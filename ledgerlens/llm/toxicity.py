@@ -139,4 +139,5 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return drop_toxic(docs, _learn(spark, documents(spark, tables_dir), tables_dir))
+    """``docs`` that a model of their own labelled documents does not reject."""
+    return drop_toxic(docs, _learn(spark, docs, tables_dir))
