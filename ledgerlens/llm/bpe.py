@@ -58,7 +58,7 @@ class Transducer:
 
     _START = ((0, None),)
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 50_000):
         self.ranks = ranks
         self.max_states = max_states
         self.tokens = {rank: token for token, rank in ranks.items()}
@@ -131,7 +131,7 @@ class Transducer:
                     i += 1
                 else:
                     j += 1
-            if len(self.neighbours) > 8 * self.max_states:
+            if len(self.neighbours) > 4 * self.max_states:
                 self.neighbours.clear()
             self.neighbours[before, token] = fits
         return fits
@@ -182,7 +182,7 @@ class Transducer:
 class Pieces(dict):
     """Packed ids by piece, for pieces met before; emptied when it is full."""
 
-    def __init__(self, transducer: Transducer, max_pieces: int = 200_000):
+    def __init__(self, transducer: Transducer, max_pieces: int = 100_000):
         super().__init__()
         self.transducer = transducer
         self.max_pieces = max_pieces
