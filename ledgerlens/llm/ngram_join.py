@@ -209,7 +209,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = store(texts.select("doc_id", grams.asNondeterministic()("text").alias("grams")), "grams")
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").where(similar("a_grams", "b_grams")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar("a_grams", "b_grams")).select(pairs.columns)
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -235,12 +235,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     best = Window.partitionBy("b").orderBy(F.desc("met"), "a")
     likely = pairs.withColumn("place", F.row_number().over(best)).where("place = 1").select("a", "b")
     links = store(_verified(likely, named), "links")
-    components = _components(links)
-    ends = [components.select(F.col("id").alias(c), F.col("component").alias(f"{c}_component")) for c in "ab"]
+    components = store(_components(links), "components")
+    ends = [components.select(F.col("id").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab"]
+    groups = [F.coalesce(f"{c}_group", c).alias(f"{c}_group") for c in "ab"]
     open_pairs = pairs.join(likely, ["a", "b"], "left_anti").join(ends[0], "a", "left").join(ends[1], "b", "left")
-    apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
-    more = store(_verified(store(open_pairs.where(apart).select("a", "b"), "open_pairs"), named), "links")
-    components = _components(links.unionByName(more))
+    open_pairs = store(open_pairs.select("a", "b", *groups).where("a_group != b_group"), "open_pairs")
+    # Many pairs may join the same two groups; one edge between them is enough.
+    joined = _verified(open_pairs, named).select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
+    merged = _components(store(joined, "links")).withColumnRenamed("component", "merged")
 
     node = F.coalesce("node", "doc_id")
     grouped = (
@@ -248,7 +250,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .join(copies, "doc_id", "left")
         .withColumn("id", node)
         .join(components, "id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("id"))
+        .join(merged, "id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("merged", "id").alias("component_id"))
     )
     unnamed = texts.where("doc_id is null").select("doc_id", F.lit(None).cast("long"), F.lit(None).cast("long"))
     return grouped.union(unnamed)
