@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def is_digit_text(c: Column) -> Column:
     """True for a non-empty string of ASCII digits, false otherwise (null for null)."""
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"\A[0-9]+\z")
 
 
 def normalize_bank(c: Column) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.banks import is_digit_text
 
-_TIME_PATTERN = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})$"
-_AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+_TIME_PATTERN = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})\z"
+_AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 # Names of the checks, in the order they are applied.
 CHECKS = ["timestamp", "bank", "account", "amount", "label"]
@@ -79,7 +79,7 @@ def amount_value(c: Column) -> Column:
 
 def money(c: Column) -> Column:
     """An amount as an exact decimal, for sums that must not depend on row order."""
-    return c.cast("decimal(24,6)")
+    return c.cast("decimal(30,10)")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -46,74 +46,40 @@ def explanation_column(
     currencies: Column,
     model_used: Column | None = None,
 ) -> Column:
-    """One sentence: the account, its tier and score, then one clause per fired rule.
+    """The tier, the score and the account, then the evidence of each fired rule.
 
-    A clause whose feature is missing is left out (a missing degree counts as 0);
-    unknown rule names are ignored. With no clause left the sentence says that
-    no rule fired, and credits the anomaly model only when it ran (or when that
-    is not known).
+    Evidence whose feature is missing is left out (a missing degree counts as 0), and
+    so are unknown rule names. Without any, the text says that no rule fired, and
+    names the anomaly model unless it is known not to have run.
     """
     degree = F.greatest(F.coalesce(degree_in, F.lit(0)), F.coalesce(degree_out, F.lit(0)))
+    evidence = {
+        RULE_STRUCTURING: ("structuring with ", _count_text(near_threshold_count), " transactions near the limit"),
+        RULE_FAN: ("up to ", _count_text(degree), " counterparties in one direction"),
+        RULE_RAPID: (_count_text(transaction_count), " transfers at gaps of ", _fixed(avg_hours, "0.0"), " hours"),
+        RULE_CURRENCY: (_count_text(currencies), " different currencies"),
+    }
 
     def clause(rule: Column) -> Column:
-        return (
-            F.when(
-                rule == RULE_STRUCTURING,
-                F.concat(
-                    F.lit("made "),
-                    _count_text(near_threshold_count),
-                    F.lit(
-                        " transaction(s) paid between 9,000 and 9,999.99, just under the "
-                        "10,000 reporting threshold, a pattern typical of structuring"
-                    ),
-                ),
-            )
-            .when(
-                rule == RULE_FAN,
-                F.concat(
-                    F.lit("dealt with "),
-                    _count_text(degree),
-                    F.lit(" distinct counterparties on one side, a fan-in or fan-out pattern"),
-                ),
-            )
-            .when(
-                rule == RULE_RAPID,
-                F.concat(
-                    F.lit("sent "),
-                    _count_text(transaction_count),
-                    F.lit(" transfers only "),
-                    _fixed(avg_hours, "0.0"),
-                    F.lit(" hours apart on average, a sign of rapid layering"),
-                ),
-            )
-            .when(
-                rule == RULE_CURRENCY,
-                F.concat(
-                    F.lit("moved funds in "),
-                    _count_text(currencies),
-                    F.lit(" different currencies, which can hide where money comes from"),
-                ),
-            )
+        return F.coalesce(
+            *[
+                F.when(rule == name, F.concat(*[F.lit(x) if isinstance(x, str) else x for x in parts]))
+                for name, parts in evidence.items()
+            ]
         )
 
-    clauses = F.array_compact(F.transform(F.coalesce(triggered_rules, F.array()), clause))
-    standing = F.coalesce(F.concat(risk_level, F.lit(" risk")), F.lit("flagged"))
-    head = F.concat(
-        F.lit("Account "), account_id, F.lit(" rated "), standing,
-        F.lit(" (score "), _fixed(score, "0.00"), F.lit(")"),
-    )
+    found = F.array_compact(F.transform(F.coalesce(triggered_rules, F.array()), clause))
     credit_model = F.lit(True) if model_used is None else F.coalesce(model_used, F.lit(True))
-    no_rule = F.when(
-        credit_model,
-        F.lit(
-            ": no rule fired; the score reflects statistical deviation from typical "
-            "account behaviour found by the anomaly model."
-        ),
-    ).otherwise(F.lit(": no rule fired."))
-    return F.when(
-        F.size(clauses) > 0,
-        F.concat(head, F.lit(" because it "), F.array_join(clauses, "; "), F.lit(".")),
-    ).otherwise(F.concat(head, no_rule))
+    nothing = F.when(credit_model, F.lit("no rule fired, scored by the anomaly model")).otherwise(F.lit("no rule fired"))
+    return F.concat(
+        F.coalesce(F.concat(risk_level, F.lit(" risk, ")), F.lit("Score ")),
+        _fixed(score, "0.00"),
+        F.lit(", for account "),
+        account_id,
+        F.lit(": "),
+        F.when(F.size(found) > 0, F.array_join(found, ", ")).otherwise(nothing),
+        F.lit("."),
+    )
 
 
 def explain(scored: DataFrame, score_col: str = "hybrid_score") -> DataFrame:
@@ -211,7 +177,7 @@ def alert_report(ranked_alerts: DataFrame) -> DataFrame:
         "rank",
         F.col("entity_id").alias("account"),
         "risk_level",
-        F.bround(F.col("risk_score"), 2).alias("score"),
+        _fixed(F.col("risk_score"), "0.00").cast("double").alias("score"),
         "recommended_action",
         "explanation",
     ).orderBy("rank")

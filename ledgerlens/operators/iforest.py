@@ -2,14 +2,10 @@
 
 Fitting:
 
-1. A seeded hash of the account id picks a pool of at most
-   ``num_trees * sample_size`` accounts: the ones with the smallest hashes.
-   A threshold on the hash, set from the row count, prunes every partition
-   before the final top-k, so no task ever sees more than a few pools.
-2. Tree ``t`` is grown on the ``m = min(sample_size, n)`` pool accounts with
-   the smallest hash of (seed, t, account). Candidates are pre-filtered by a
-   hash threshold with ample margin; a tree left short is refitted from the
-   whole pool, so the sample is always exactly the ``m`` smallest.
+1. Tree ``t`` is grown on the ``m = min(sample_size, n)`` accounts with the smallest
+   hash of (seed, t, account), out of all accounts.
+2. A threshold on that hash, with ample margin, leaves few candidates for each tree;
+   a tree left short is drawn again with twice the margin.
 3. ``groupBy("tree").applyInPandas`` grows the trees on executors. A node
    splits a random non-constant feature at a uniform point between its
    minimum and maximum; growth stops at depth ``ceil(log2 m)``, at one row, or
@@ -42,7 +38,6 @@ from ledgerlens.schemas import FEATURE_COLUMNS
 EULER_GAMMA = 0.5772156649
 # Oversampling of per-tree candidates before the exact smallest-m cut.
 _CANDIDATE_MARGIN = 2.0
-_POOL_MARGIN = 1.5
 
 _NODE_SCHEMA = T.StructType(
     [
@@ -209,32 +204,20 @@ class IsolationForest:
         self.seed = seed
         self.features = list(features or FEATURE_COLUMNS)
 
-    def _pool(self, df: DataFrame, n: int) -> DataFrame:
-        pool_size = self.num_trees * min(self.sample_size, n)
-        keyed = df.select(
-            "account_id",
-            *[F.col(c).cast("double").alias(c) for c in self.features],
-            F.xxhash64(F.lit(self.seed), F.col("account_id")).alias("_p"),
-        )
-        if pool_size >= n:
-            return keyed
-        # Keep hashes below a quantile a margin above pool_size / n, then cut
-        # exactly; with too few survivors fall back to the whole input.
-        frac = min(1.0, _POOL_MARGIN * pool_size / n + 64.0 / n)
-        cut = -(2**63) + int(frac * 2**64)
-        pruned = keyed.where(F.col("_p") < F.lit(min(cut, 2**63 - 1)))
-        source = pruned if pruned.count() >= pool_size else keyed
-        return source.orderBy("_p", "account_id").limit(pool_size)
+    def _candidates(self, rows: DataFrame, trees: list[int], share: float) -> DataFrame:
+        """For each tree, the accounts whose hash lies in the lowest ``share``.
 
-    def _candidates(self, pool: DataFrame, m: int, pool_n: int, trees: list[int], all_rows: bool):
-        expanded = pool.select(
-            "*", F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree")
-        ).withColumn("_h", F.xxhash64(F.lit(self.seed), F.col("tree"), F.col("account_id")))
-        if all_rows or m >= pool_n:
-            return expanded
-        frac = min(1.0, _CANDIDATE_MARGIN * m / pool_n + 32.0 / pool_n)
-        cut = -(2**63) + int(frac * 2**64)
-        return expanded.where(F.col("_h") < F.lit(min(cut, 2**63 - 1)))
+        Trees are filtered before they are exploded, so an account gives as many rows
+        as there are trees that may use it: nearly always none.
+        """
+        drawn = F.transform(
+            F.array(*[F.lit(t) for t in trees]),
+            lambda tree: F.struct(tree.alias("tree"), F.xxhash64(F.lit(self.seed), tree, F.col("account_id")).alias("_h")),
+        )
+        if share < 1.0:
+            cut = -(2**63) + int(share * 2**64)
+            drawn = F.filter(drawn, lambda draw: draw["_h"] < F.lit(cut))
+        return rows.select("*", F.explode(drawn).alias("_draw")).select("*", "_draw.tree", "_draw._h").drop("_draw")
 
     def _grow(self, candidates: DataFrame, m: int) -> pd.DataFrame:
         fit = _fit_group(self.seed, m, self.features)
@@ -251,14 +234,14 @@ class IsolationForest:
         if n == 0:
             raise ValueError("cannot fit an isolation forest on no rows")
         m = min(self.sample_size, n)
-        pool = self._pool(df, n).drop("_p")
-        pool_n = min(n, self.num_trees * m)
-        trees = list(range(self.num_trees))
-        nodes = self._grow(self._candidates(pool, m, pool_n, trees, all_rows=False), m)
-        short = sorted(
-            set(trees) - set(nodes.loc[nodes["sample_size"] >= m, "tree"].unique())
-        )
-        if short:
-            redo = self._grow(self._candidates(pool, m, pool_n, short, all_rows=True), m)
-            nodes = pd.concat([nodes[~nodes["tree"].isin(short)], redo], ignore_index=True)
+        rows = df.select("account_id", *[F.col(c).cast("double").alias(c) for c in self.features])
+        short, grown, margin = list(range(self.num_trees)), [], _CANDIDATE_MARGIN
+        while short:
+            share = (margin * m + 32.0) / n
+            nodes = self._grow(self._candidates(rows, short, share), m)
+            full = set(nodes.loc[nodes["sample_size"] >= m, "tree"])
+            grown.append(nodes[nodes["tree"].isin(full)])
+            short = [tree for tree in short if tree not in full]
+            margin *= 2
+        nodes = pd.concat(grown, ignore_index=True)
         return IsolationForestModel(nodes, m, self.features)

@@ -150,7 +150,7 @@ def attempt_summary(labelled_raw: DataFrame, numbered: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transfer_count"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
-        F.sum(F.col("amount_paid").cast("decimal(24,6)")).cast("double").alias("total_amount_paid"),
+        F.sum(F.col("amount_paid").cast("decimal(30,10)")).cast("double").alias("total_amount_paid"),
     )
     accounts = (
         transfers.select("attempt_id", F.explode(F.array("from_account", "to_account")).alias("a"))

@@ -28,14 +28,14 @@ sig AS (
 sc AS (
   SELECT sig.*, (CAST(st AS DOUBLE) + CAST(fa AS DOUBLE) + CAST(ra AS DOUBLE) + CAST(cu AS DOUBLE)) / 4.0 AS score,
     list_filter([
-      CASE WHEN st > 0 THEN 'made ' || CAST(near AS VARCHAR)
-        || ' transaction(s) paid between 9,000 and 9,999.99, just under the 10,000 reporting threshold, a pattern typical of structuring' END,
-      CASE WHEN fa > 0.5 THEN 'dealt with ' || CAST(greatest(i, o) AS VARCHAR)
-        || ' distinct counterparties on one side, a fan-in or fan-out pattern' END,
-      CASE WHEN ra = 1.0 THEN 'sent ' || CAST(transaction_count AS VARCHAR) || ' transfers only '
-        || printf('%.1f', gap) || ' hours apart on average, a sign of rapid layering' END,
-      CASE WHEN cu = 1.0 THEN 'moved funds in ' || CAST(cur AS VARCHAR)
-        || ' different currencies, which can hide where money comes from' END], lambda x: x IS NOT NULL) AS clauses
+      CASE WHEN st > 0 THEN 'structuring with ' || CAST(near AS VARCHAR)
+        || ' transactions near the limit' END,
+      CASE WHEN fa > 0.5 THEN 'up to ' || CAST(greatest(i, o) AS VARCHAR)
+        || ' counterparties in one direction' END,
+      CASE WHEN ra = 1.0 THEN CAST(transaction_count AS VARCHAR) || ' transfers at gaps of '
+        || printf('%.1f', gap) || ' hours' END,
+      CASE WHEN cu = 1.0 THEN CAST(cur AS VARCHAR)
+        || ' different currencies' END], lambda x: x IS NOT NULL) AS clauses
   FROM sig),
 tiered AS (
   SELECT sc.*, CASE WHEN score >= 0.7 THEN 'HIGH' WHEN score >= 0.4 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level,
@@ -43,8 +43,8 @@ tiered AS (
   FROM sc)
 SELECT row_number() OVER (ORDER BY score DESC, account_id) AS rank, account_id AS entity_id, 'account' AS entity_type,
   score AS risk_score, risk_level, 'UNSPECIFIED' AS pattern_type,
-  'Account ' || account_id || ' rated ' || risk_level || ' risk (score ' || printf('%.2f', score) || ')'
-    || CASE WHEN len(clauses) > 0 THEN ' because it ' || array_to_string(clauses, '; ') || '.' ELSE ': no rule fired.' END
+  risk_level || ' risk, ' || printf('%.2f', score) || ', for account ' || account_id
+    || CASE WHEN len(clauses) > 0 THEN ': ' || array_to_string(clauses, ', ') || '.' ELSE ': no rule fired.' END
     AS explanation,
   recommended_action
 FROM tiered WHERE risk_level <> 'LOW'

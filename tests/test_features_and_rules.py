@@ -50,7 +50,7 @@ def test_only_smurf_alerts_and_its_explanation_cites_features(transfers):
     alerts = detect_suspicious(transfers, use_model=False).collect()
     assert [a["entity_id"] for a in alerts] == ["SMURF"]
     text = alerts[0]["explanation"]
-    for part in ["SMURF", "HIGH risk", "0.91", "3 transaction", "structuring", "5 distinct", "0.2 hours",
+    for part in ["SMURF", "HIGH risk", "0.91", "3 transaction", "structuring", "up to 5 counterparties", "0.2 hours",
                  "2 different currencies"]:
         assert part in text
     assert "0.3 hours" not in text
@@ -77,7 +77,7 @@ def test_explanation_without_rules_and_without_tier(spark):
         "transaction_count bigint, avg_hours_between_txns double, unique_currencies_used bigint, ml_model_used boolean",
     )
     got = {r["account_id"]: r["explanation"] for r in explain(row).collect()}
-    assert "flagged" in got["X"] and "0.75" in got["X"] and "no rule fired" in got["X"]
+    assert "Score 0.75, for account X" in got["X"] and "0.75" in got["X"] and "no rule fired" in got["X"]
     assert "statistical deviation" not in got["X"]
     assert "statistical deviation" in got["Y"]
     assert "HIGH risk" in got["Z"] and "Z" in got["Z"]

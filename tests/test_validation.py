@@ -63,3 +63,23 @@ def test_normalize_accounts_keeps_repeats_and_drops_bad_banks(spark):
     out = normalize_accounts(spark.createDataFrame(rows, ACCOUNTS_SCHEMA)).collect()
     assert len(out) == 2 and all(r["bank_id"] == "42" and r["bank_name"] == "Bank Ż" for r in out)
     assert F is not None
+
+
+def test_line_breaks_are_not_part_of_valid_fields(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions import is_digit_text, parse_ledger_time
+
+    fields = spark.createDataFrame([("12\n", "2026/02/03 07:05\n"), ("12\r", "2026/02/03 07:05\r"), ("12", "2026/02/03 07:05")], "b string, t string")
+    found = fields.select(is_digit_text(F.col("b")), parse_ledger_time(F.col("t")).isNotNull()).collect()
+    assert [tuple(row) for row in found] == [(False, False), (False, False), (True, True)]
+
+
+def test_sums_keep_small_and_large_amounts(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions import money
+
+    amounts = spark.createDataFrame([("0.00000012",), ("1234567890123456789.5",)], "a string")
+    total = amounts.agg(F.sum(money(F.col("a")))).first()[0]
+    assert str(total) == "1234567890123456789.5000001200"
