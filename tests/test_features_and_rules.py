@@ -78,8 +78,8 @@ def test_explanation_without_rules_and_without_tier(spark):
     )
     got = {r["account_id"]: r["explanation"] for r in explain(row).collect()}
     assert "Score 0.75, for account X" in got["X"] and "0.75" in got["X"] and "no rule fired" in got["X"]
-    assert "statistical deviation" not in got["X"]
-    assert "statistical deviation" in got["Y"]
+    assert "scored by the anomaly model" not in got["X"]
+    assert "scored by the anomaly model" in got["Y"]
     assert "HIGH risk" in got["Z"] and "Z" in got["Z"]
 
 
