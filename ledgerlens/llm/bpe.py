@@ -248,8 +248,15 @@ class ByteBpe:
             tokens = encoder().transducer.tokens
             return pd.Series([decode_ids(x or b"", tokens) for x in ids], dtype=object)
 
+        @F.pandas_udf("token_ids binary, decoded string")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            pieces = encoder()
+            ids = [encode_text(text or "", pieces) for text in texts]
+            decoded = [decode_ids(x, pieces.transducer.tokens) for x in ids]
+            return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
         # Marked so that the planner computes ids once, however many columns use them.
-        self._encode, self._decode = encode.asNondeterministic(), decode
+        self._encode, self._decode, self._round_trip = encode.asNondeterministic(), decode, round_trip.asNondeterministic()
 
     def encode(self, text: Column) -> Column:
         """Packed token ids of a text; null and empty texts have none."""
@@ -259,6 +266,14 @@ class ByteBpe:
         """The text of packed token ids; null gives the empty text."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``token_ids`` and their text, ``decoded``.
+
+        Each task then needs one Python worker with the tokenizer's tables, where
+        :meth:`encode` followed by :meth:`decode` takes two.
+        """
+        return self._round_trip(text)
+
 
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -281,12 +296,11 @@ def token_digests(spark: SparkSession, tables_dir: str, rank_path: str | None =
     ``decoded_sha256`` equals the digest of the text itself when the round trip is
     exact. Null texts count as empty.
     """
-    docs = documents(spark, tables_dir).select("doc_id", "text")
     bpe = ByteBpe(spark, rank_path or default_ranks())
-    encoded = tokenize(docs, rank_path).withColumn("decoded", bpe.decode(F.col("token_ids")))
-    return encoded.select(
+    trips = documents(spark, tables_dir).select("doc_id", bpe.round_trip(F.col("text")).alias("trip"))
+    return trips.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("trip.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -58,9 +58,11 @@ def test_encoding_equals_tiktoken_and_decodes(docs, rows):
     known = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     tokenizer = bpe.ByteBpe(docs.sparkSession, bpe.default_ranks())
     out = bpe.tokenize(docs).withColumn("back", tokenizer.decode("token_ids"))
+    out = out.withColumn("trip", tokenizer.round_trip("text"))
     for row in out.collect():
         assert bytes(row["token_ids"]) == bpe.pack(known.encode_ordinary(row["text"] or ""))
         assert row["back"] == (row["text"] or "")
+        assert tuple(row["trip"]) == (row["token_ids"], row["back"])
     assert list(bpe.decode_stream([b"\xf0\x9f", b"\x98", b"\x80"]))[-2:] == ["\U0001f600", ""]
 
 
