@@ -38,6 +38,7 @@ from ledgerlens.llm.common import documents, free_name
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks, from a file of base64 tokens and numbers."""
     with open(path, "rb") as lines:
@@ -58,7 +59,7 @@ class Transducer:
 
     _START = ((0, None),)
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 50_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
         self.ranks = ranks
         self.max_states = max_states
         self.tokens = {rank: token for token, rank in ranks.items()}
@@ -131,7 +132,7 @@ class Transducer:
                     i += 1
                 else:
                     j += 1
-            if len(self.neighbours) > 4 * self.max_states:
+            if len(self.neighbours) > 2 * self.max_states:
                 self.neighbours.clear()
             self.neighbours[before, token] = fits
         return fits
@@ -180,17 +181,23 @@ class Transducer:
 
 
 class Pieces(dict):
-    """Packed ids by piece, for pieces met before; emptied when it is full."""
+    """Packed ids by piece, for pieces met lately.
+
+    When it is full, its entries are set aside; those met again return, and the others
+    are dropped the next time. So frequent pieces stay, and memory has a bound.
+    """
 
-    def __init__(self, transducer: Transducer, max_pieces: int = 100_000):
+    def __init__(self, transducer: Transducer, max_pieces: int = 150_000):
         super().__init__()
         self.transducer = transducer
         self.max_pieces = max_pieces
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.transducer.encode(piece.encode("utf-8", "replace"))
+        ids = self.aside.get(piece) or self.transducer.encode(piece.encode("utf-8", "replace"))
         if len(piece) <= 64:
             if len(self) >= self.max_pieces:
+                self.aside = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
