@@ -170,7 +170,7 @@ class PostingLists:
 
         return vectors.mapInPandas(place, "vec_id long, embedding array<double>, list int")
 
-    def search(self, queries: DataFrame, nearest: int = 5, lists: int = 256, ratio: float = 1.25) -> DataFrame:
+    def search(self, queries: DataFrame, nearest: int = 5, lists: int = 96, ratio: float = 1.25) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id``, ``score``: the nearest other rows found for each query."""
         shared = queries.sparkSession.sparkContext.broadcast(self.parts)
 
