@@ -9,14 +9,16 @@ the content of a few partitions; similar sets share one, and unrelated sets do n
    which subsets of them are enumerated (:func:`scheme`). A set near the upper end of
    its band also gets the signatures of the next one, where larger partners are.
 2. Texts with equal sets become one node, represented by the smallest id.
-3. Signatures are sorted across the cluster, so that equal ones are neighbours, and each
-   row meets the rows just before it. The first rows of a signature meet all of each
-   other; in a longer run each row meets a few, and rows at a partition's edge are
-   compared again with the next partition. So a signature that a third of all documents
-   share costs a few comparisons a row, in many tasks, and never all pairs.
-4. Candidates are checked exactly on the 5-grams of the whole texts. First every node is
-   checked against its best candidate; then all candidates that still join different
-   components. Connected components of the links give the result.
+3. Signatures are sorted across the cluster, so that equal ones are neighbours. The rows
+   of a signature that few share all meet each other. In a crowded one each row first
+   meets a few before it, which links most of a large group at little cost.
+4. Candidates pass a bitmap that bounds how many 5-grams two sets differ in and never
+   rejects a similar pair. What is left is checked exactly on the 5-grams of the whole
+   texts: first the closest candidate of every node, then all that still join different
+   groups. Connected components of the links give the groups.
+5. In crowded signatures, all rows that are still in different groups are then compared,
+   block by block. Rows of one group need no comparison, so a signature that a third of
+   all documents share costs little once they are linked.
 
 Signatures are random in nature: a pair exactly at the threshold shares none with a
 chance below one in a million, a closer pair far less.
@@ -47,8 +49,11 @@ _SMALL = 64
 # Rows of a signature that all meet each other, and earlier rows that later ones meet.
 _ALL_MEET = 32
 _LATER_MEET = 4
-_ORDERS = 4
+# Rows on either side of one comparison of blocks.
+_BLOCK = 1000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# The lowest bit of a signature tells single elements from partitions.
+_ONE = np.uint64(1)
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -117,8 +122,32 @@ def signatures(elements: np.ndarray) -> np.ndarray:
     bands = [band, band + 1] if 100 * len(elements) >= SIMILAR * upper else [band]
     found = [_band_signatures(elements, b) for b in bands if 2**b >= _SMALL]
     if any(2**b < _SMALL for b in bands):
-        found.append(elements)
-    return np.concatenate(found)
+        return np.concatenate([*(f & ~_ONE for f in found), elements | _ONE])
+    return np.concatenate(found) & ~_ONE
+
+
+def bitmap(elements: np.ndarray) -> bytes:
+    """One bit for each of two to four times as many places as elements: whether an odd number fall there.
+
+    Two bitmaps differ in at most as many bits as their sets differ in elements.
+    """
+    width = max(64, 4 << int(math.log2(max(1, len(elements)))))
+    places = ((elements * _STEP) >> np.uint64(20)) & np.uint64(width - 1)
+    odd = np.bincount(places.astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _narrowed(bits: np.ndarray, words: int) -> np.ndarray:
+    """Bitmaps, one a row, folded to fewer words."""
+    while bits.shape[1] > words:
+        half = bits.shape[1] // 2
+        bits = bits[:, :half] ^ bits[:, half:]
+    return bits
+
+
+def _may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with ``sizes`` elements together can be similar if they differ in ``apart`` or more."""
+    return (100 + SIMILAR) * apart.astype(np.int64) <= (100 - SIMILAR) * sizes
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,15 +157,19 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for doc_id, text in zip(some["doc_id"], some["text"]):
                 elements = shingles(text)
                 digest = xxhash.xxh128_digest(elements.tobytes())
-                out.append((doc_id, len(elements), digest, signatures(elements).view(np.int64)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "signatures"])
+                out.append((doc_id, len(elements), digest, bitmap(elements), signatures(elements).view(np.int64)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "bits", "signatures"])
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of neighbouring rows with equal signatures, and the rows at the partition's edges."""
+    """Pairs of neighbouring rows with equal signatures, and single rows with ``a`` = ``b``.
+
+    Single rows are those at the partition's edges and, with a negative ``n``, all rows
+    of crowded signatures, in which not every row has met every other.
+    """
 
-    def edge(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"a": rows["id"], "b": rows["id"], "signature": rows["signature"], "n": rows["n"]})
+    def edge(rows: pd.DataFrame, sign: int = 1) -> pd.DataFrame:
+        return pd.DataFrame({"a": rows["id"], "b": rows["id"], "signature": rows["signature"], "n": sign * rows["n"]})
 
     before = None
     for batch in batches:
@@ -166,7 +199,13 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(
             {"a": found[:2].min(axis=0), "b": found[:2].max(axis=0), "signature": found[2], "n": found[3]}
         )
-        before = rows.assign(place=place).iloc[-_ALL_MEET:]
+        new = np.arange(len(rows)) >= len(before)
+        crowded = new & (place > _ALL_MEET)
+        # The first row too many shows that those before it are in a crowded signature as well.
+        turns = np.flatnonzero(new & (place == _ALL_MEET + 1))
+        crowded[(turns[:, None] - np.arange(1, _ALL_MEET + 2)).ravel()] = True
+        yield edge(rows[crowded], -1)
+        before = rows.assign(place=place).iloc[-_ALL_MEET - 1 :]
     if before is not None:
         yield edge(before[before["signature"] == before["signature"].iloc[-1]])
 
@@ -174,19 +213,95 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 _MET = "a long, b long, signature long, n long"
 
 
-def _candidates(rows: DataFrame) -> DataFrame:
-    """``a`` < ``b`` and the number of signatures at which they met, from ``id``, ``n`` and ``signature``."""
-    # Few orders, each shared by many signatures: rows of a long run meet several others,
-    # and similar ones meet more than once.
-    order = F.xxhash64("id", F.pmod("signature", F.lit(_ORDERS)))
+def _candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` that met, and the rows of crowded signatures, from ``id``, ``n`` and ``signature``."""
+    order = F.xxhash64("id", "signature")
     dealt = rows.repartitionByRange("signature", order).sortWithinPartitions("signature", order)
     met = store(dealt.mapInPandas(_meet, _MET), "candidates")
-    edges = met.where("a = b").select("signature", F.col("a").alias("id"), "n").distinct()
-    across = edges.repartition("signature").sortWithinPartitions("signature", order).mapInPandas(_meet, _MET)
-    pairs = met.where("a < b").unionByName(across.where("a < b")).groupBy("a", "b")
-    counted = pairs.agg(F.count(F.lit(1)).alias("met"), F.min("n").alias("n"))
+    edges = met.where("a = b and n > 0").select("signature", F.col("a").alias("id"), "n").distinct()
+    across = store(edges.repartition("signature").sortWithinPartitions("signature", order).mapInPandas(_meet, _MET), "candidates")
+    met = met.unionByName(across)
+    crowded = met.where("n < 0").select("signature", F.col("a").alias("id"), (-F.col("n")).alias("n")).distinct()
+    counted = met.where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("n").alias("n"))
     # Similar large sets share a dozen signatures and more; one alone is chance.
-    return counted.where((F.col("met") > 1) | (F.col("n") < _SMALL)).select("a", "b", "met")
+    return counted.where((F.col("met") > 1) | (F.col("n") < _SMALL)).select("a", "b"), crowded
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs that their bitmaps do not rule out, with the bits in which they differ as ``apart``."""
+
+    @F.pandas_udf("long")
+    def apart(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+        out = np.zeros(len(left), np.int64)
+        for i, (x, y) in enumerate(zip(left, right)):
+            x, y = np.frombuffer(x, np.uint64)[None], np.frombuffer(y, np.uint64)[None]
+            words = min(x.shape[1], y.shape[1])
+            out[i] = np.bitwise_count(_narrowed(x, words) ^ _narrowed(y, words)).sum()
+        return pd.Series(np.where(_may_be_similar(out, sizes.to_numpy()), out, -1))
+
+    left, right = (nodes.select(F.col("doc_id").alias(c), F.col("bits").alias(f"{c}_bits"), F.col("n_shingles").alias(f"{c}_n")) for c in "ab")
+    both = pairs.join(left, "a").join(right, "b")
+    return both.select("a", "b", apart("a_bits", "b_bits", F.col("a_n") + F.col("b_n")).alias("apart")).where("apart >= 0")
+
+
+def _selective(crowded: DataFrame) -> DataFrame:
+    """Rows of crowded signatures without single elements at which no new similar pair can be found.
+
+    Similar sets share an element among the first ones of each, whatever the order, if
+    these are more than may be missing in the other. Elements that few sets have come
+    first in the order, and their sets have all met.
+    """
+    single = F.col("signature").bitwiseAND(F.lit(1)) == 1
+    order = Window.partitionBy("id").orderBy("signature")
+    held = Window.partitionBy("id")
+    first = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1
+    elements = crowded.where(single).withColumn("place", F.col("n") - F.count("*").over(held) + F.row_number().over(order))
+    return crowded.where(~single).unionByName(elements.where(F.col("place") <= first).drop("place"))
+
+
+def _compare_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of different groups that their bitmaps do not rule out."""
+    found = [np.zeros((3, 0), np.int64)]
+    sides = [[(len(bits[0]) // 8, rows) for _, rows in side.groupby(side["bits"].str.len()) for bits in [rows["bits"].to_numpy()]] for side in (left, right)]
+    for (x_words, xs), (y_words, ys) in itertools.product(*sides):
+        words = min(x_words, y_words)
+        x, y = (_narrowed(np.frombuffer(b"".join(r["bits"]), np.uint64).reshape(len(r), -1), words) for r in (xs, ys))
+        ids, n, group = (ys[c].to_numpy() for c in ("id", "n", "group"))
+        for bits, own, size, own_group in zip(x, xs["id"], xs["n"], xs["group"]):
+            fits = np.flatnonzero((group != own_group) & (100 * np.minimum(n, size) >= SIMILAR * np.maximum(n, size)))
+            apart = np.bitwise_count(y[fits] ^ bits).sum(axis=1, dtype=np.int64)
+            near = _may_be_similar(apart, n[fits] + size)
+            other = ids[fits[near]]
+            found.append(np.stack([np.minimum(other, own), np.maximum(other, own), apart[near]]))
+    return pd.DataFrame(dict(zip(("a", "b", "apart"), np.concatenate(found, axis=1))))
+
+
+def _unmet(crowded: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Possible pairs of different groups among all rows that share a crowded signature."""
+    rows = store(_selective(crowded).join(groups, "id"), "crowded")
+    sizes = rows.groupBy("signature", "group").agg(F.count("*").alias("rows"))
+    sizes = sizes.groupBy("signature").agg(F.max(F.struct("rows", "group")).alias("top"), F.sum("rows").alias("rows"))
+    # Only rows outside a signature's largest group have anything to meet.
+    mixed = sizes.where("rows > top.rows").select(
+        "signature",
+        F.col("top.group").alias("largest"),
+        F.ceil((F.col("rows") - F.col("top.rows")) / _BLOCK).alias("left_blocks"),
+        F.ceil(F.col("rows") / _BLOCK).alias("right_blocks"),
+    )
+    bits = nodes.select(F.col("doc_id").alias("id"), "bits")
+    rows = rows.join(mixed, "signature").join(bits, "id")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).alias(own)
+        others = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other)
+        side = side.select("signature", "id", "n", "group", "bits", block, others)
+        # New columns, so that both sides can come from the same rows.
+        return side.toDF(*side.columns)
+
+    keys = ["signature", "left", "right"]
+    left, right = dealt(rows.where("group != largest"), "left", "right"), dealt(rows, "right", "left")
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_compare_blocks, "a long, b long, apart long")
+    return found.distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -221,7 +336,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
     named = texts.where("doc_id is not null")
     described = store(
-        named.mapInPandas(_describe, "doc_id long, n_shingles long, digest binary, signatures array<long>"), "signatures"
+        named.mapInPandas(_describe, "doc_id long, n_shingles long, digest binary, bits binary, signatures array<long>"), "signatures"
     )
     equal = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     copies = store(
@@ -230,37 +345,48 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
     nodes = described.join(copies, "doc_id", "left_anti")
     rows = nodes.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
-    pairs = store(_candidates(rows), "pairs")
-
-    best = Window.partitionBy("b").orderBy(F.desc("met"), "a")
-    likely = pairs.withColumn("place", F.row_number().over(best)).where("place = 1").select("a", "b")
-    links = store(_verified(likely, named), "links")
-    components = store(_components(links), "components")
-    ends = [components.select(F.col("id").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab"]
-    groups = [F.coalesce(f"{c}_group", c).alias(f"{c}_group") for c in "ab"]
-    open_pairs = pairs.join(likely, ["a", "b"], "left_anti").join(ends[0], "a", "left").join(ends[1], "b", "left")
-    open_pairs = store(open_pairs.select("a", "b", *groups).where("a_group != b_group"), "open_pairs")
-    # Many pairs may join the same two groups; one edge between them is enough.
-    joined = _verified(open_pairs, named).select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
-    merged = _components(store(joined, "links")).withColumnRenamed("component", "merged")
-
-    node = F.coalesce("node", "doc_id")
+    met, crowded = _candidates(rows)
+    pairs = store(_possible(met, nodes), "pairs")
+
+    groups = nodes.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("group"))
+    closest = pairs.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select("best.a", "b")
+    groups = _linked(groups, _between(closest, groups), named)
+    groups = _linked(groups, _between(pairs, groups), named)
+
+    unmet = store(_unmet(crowded, groups, nodes), "pairs")
+    if not unmet.isEmpty():
+        # Many pairs may join the same two groups; the closest one mostly settles it.
+        between = _between(unmet, groups).groupBy("a_group", "b_group")
+        closest = between.agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.a", "best.b", "a_group", "b_group")
+        groups = _linked(groups, closest, named)
+        groups = _linked(groups, _between(unmet, groups), named)
+
     grouped = (
         described.select("doc_id", "n_shingles")
         .join(copies, "doc_id", "left")
-        .withColumn("id", node)
-        .join(components, "id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("id"))
-        .join(merged, "id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("merged", "id").alias("component_id"))
+        .withColumn("id", F.coalesce("node", "doc_id"))
+        .join(groups, "id")
+        .select("doc_id", "n_shingles", F.col("group").alias("component_id"))
     )
     unnamed = texts.where("doc_id is null").select("doc_id", F.lit(None).cast("long"), F.lit(None).cast("long"))
     return grouped.union(unnamed)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("id")), edges)
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different groups, with ``a_group`` and ``b_group``."""
+    ends = [groups.select(F.col("id").alias(c), F.col("group").alias(f"{c}_group")) for c in "ab"]
+    return pairs.join(ends[0], "a").join(ends[1], "b").where("a_group != b_group")
+
+
+def _linked(groups: DataFrame, pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``groups`` (``id``, ``group``) after the similar ones of ``pairs`` have joined theirs."""
+    pairs = store(pairs.select("a", "b", "a_group", "b_group"), "open_pairs")
+    if pairs.isEmpty():
+        return groups
+    # One edge between two groups is enough.
+    links = store(_verified(pairs, docs).select(F.col("a_group").alias("src"), F.col("b_group").alias("dst")).distinct(), "links")
+    merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links).withColumnRenamed("id", "group")
+    return store(groups.join(merged, "group", "left").select("id", F.coalesce("component", "group").alias("group")), "groups")
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:

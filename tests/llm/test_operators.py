@@ -105,6 +105,27 @@ def test_similar_groups(docs, rows, empty):
     assert ngram_join.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_in_crowds(spark):
+    """Hundreds of texts around one long text and one notice, each similar to a few others only."""
+    rng, texts = random.Random(5), []
+    for size, count, most in ((300, 500, 12), (40, 500, 3)):
+        base = _text(size, size).split()
+        for i in range(count):
+            words = list(base)
+            for place in rng.sample(range(size), rng.randint(1, most)):
+                words[place] = f"own{i}"
+            texts.append(" ".join(words))
+    sets = [set(ngram_join.shingles(text.encode()).tolist()) for text in texts]
+    group = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    found = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+
+
 def test_line_index_is_reversible(spark, docs, rows):
     index = line_dedup.LineIndex.empty(spark).insert(docs)
     cleaned = {r["doc_id"]: r for r in index.clean(docs).collect()}
