@@ -21,7 +21,7 @@ the content of a few partitions; similar sets share one, and unrelated sets do n
    all documents share costs little once they are linked.
 
 Signatures are random in nature: a pair exactly at the threshold shares none with a
-chance below one in a million, a closer pair far less.
+chance below one in a million, a closer pair far less. Nothing else is left to chance.
 """
 
 from __future__ import annotations
@@ -222,9 +222,7 @@ def _candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     across = store(edges.repartition("signature").sortWithinPartitions("signature", order).mapInPandas(_meet, _MET), "candidates")
     met = met.unionByName(across)
     crowded = met.where("n < 0").select("signature", F.col("a").alias("id"), (-F.col("n")).alias("n")).distinct()
-    counted = met.where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("n").alias("n"))
-    # Similar large sets share a dozen signatures and more; one alone is chance.
-    return counted.where((F.col("met") > 1) | (F.col("n") < _SMALL)).select("a", "b"), crowded
+    return met.where("a < b").select("a", "b").distinct(), crowded
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -126,6 +126,12 @@ def test_similar_groups_in_crowds(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
 
 
+def test_sets_that_meet_once_are_candidates(spark):
+    rows = spark.createDataFrame([(7, 1, 100), (7, 2, 90), (9, 3, 100)], "signature long, id long, n long")
+    pairs, crowded = ngram_join._candidates(rows)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)] and crowded.count() == 0
+
+
 def test_line_index_is_reversible(spark, docs, rows):
     index = line_dedup.LineIndex.empty(spark).insert(docs)
     cleaned = {r["doc_id"]: r for r in index.clean(docs).collect()}
