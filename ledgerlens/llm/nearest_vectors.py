@@ -5,8 +5,9 @@
    fits into every task.
 2. Every vector is put on the list of its nearest centre. One that lies near a
    border is replicated to the other lists that are about as close.
-3. A query walks the graph to the centres around it. Distance ratios decide how many
-   lists it reads: few inside a dense cluster, many where all centres are far away.
+3. A query reads the lists around it, nearest first, and then as many again each time,
+   until these no longer change its nearest rows or no list is left. So it reads few
+   inside a dense cluster and many where all centres are far away.
 4. Lists are dealt out in parts of bounded size, so a vector that a third of all
    rows share fills many small parts. Each part returns its nearest rows for each
    query, with cosines computed from the original numbers in double precision.
@@ -136,18 +137,15 @@ class PostingLists:
 
         sample = self.vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
         centres = sample.groupBy().applyInPandas(cluster, "centre array<double>").toPandas()["centre"]
+        self.lists = len(centres)
         self.graph = spark.sparkContext.broadcast(CentreGraph(_matrix(centres)) if len(centres) else None)
         self.postings = store(self._near_lists(self.vectors, replicas, border), "postings")
         # One row per list at most, so these counts are as bounded as the centres.
         counts = self.postings.groupBy("list").count().collect()
         self.parts = {row["list"]: -(-row["count"] // PART_ROWS) for row in counts}
 
-    def _near_lists(self, vectors: DataFrame, wanted: int, ratio: float, least: int = 1) -> DataFrame:
-        """Each vector once for each of its lists.
-
-        These are the ``least`` nearest and, of the ``wanted`` nearest, all within
-        ``ratio`` times the smallest distance.
-        """
+    def _near_lists(self, vectors: DataFrame, wanted: int, ratio: float) -> DataFrame:
+        """Each vector once for each of the ``wanted`` nearest lists within ``ratio`` times the smallest distance."""
         graph = self.graph
 
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +156,7 @@ class PostingLists:
                     ids, distance = graph.value.search(_unit(_matrix(some["embedding"])), max(wanted, 24))
                     ids, distance = ids[:, :wanted], distance[:, :wanted]
                     near = distance <= distance[:, :1] * ratio + 1e-9
-                    near[:, :least] = True
+                    near[:, 0] = True
                     row, rank = np.nonzero(near)
                     yield pd.DataFrame(
                         {
@@ -170,16 +168,55 @@ class PostingLists:
 
         return vectors.mapInPandas(place, "vec_id long, embedding array<double>, list int")
 
-    def search(self, queries: DataFrame, nearest: int = 5, lists: int = 96, ratio: float = 1.25) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id``, ``score``: the nearest other rows found for each query."""
-        shared = queries.sparkSession.sparkContext.broadcast(self.parts)
+    def _next_lists(self, queries: DataFrame, start: int, stop: int) -> DataFrame:
+        """Each query once for each of its lists from place ``start`` to ``stop``, nearest first."""
+        graph = self.graph
+
+        def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for first in range(0, len(batch), 128):
+                    some = batch.iloc[first : first + 128]
+                    distance = graph.value.squares - 2 * _unit(_matrix(some["embedding"])) @ graph.value.centres.T
+                    lists = np.argsort(distance, axis=1, kind="stable")[:, start:stop]
+                    yield some.loc[some.index.repeat(lists.shape[1])].assign(list=lists.ravel())
+
+        return queries.mapInPandas(place, "vec_id long, embedding array<double>, least double, list int")
+
+    def search(self, queries: DataFrame, nearest: int = 5, lists: int = 64) -> DataFrame:
+        """``query_id``, ``rank``, ``vec_id``, ``score``: the nearest other rows found for each query.
+
+        ``lists`` are read at first; see the module's description for how the search widens.
+        """
+        queries = queries.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")) & (F.size("embedding") == self.length))
+        queries = queries.select("vec_id", "embedding")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        waiting, found, start, stop = queries.withColumn("least", F.lit(-2.0)), None, 0, lists
+        while True:
+            new = self._compared(self._next_lists(waiting, start, stop), nearest).withColumn("since", F.lit(start))
+            found = new if found is None else found.unionByName(new)
+            # A row on several lists counts from where it was found first.
+            found = found.groupBy("query_id", "vec_id", "score").agg(F.min("since").alias("since"))
+            ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
+            ranked = store(ranked, "nearest")
+            found = ranked.drop("rank")
+            state = ranked.groupBy(F.col("query_id").alias("vec_id")).agg(
+                F.min("score").alias("least"), F.max("since").alias("since"), F.count("*").alias("held")
+            )
+            full = F.coalesce(F.col("held") == nearest, F.lit(False))
+            waiting = queries.join(state, "vec_id", "left").where(~full | (F.col("since") == start))
+            waiting = waiting.select("vec_id", "embedding", F.when(full, F.col("least")).otherwise(-2.0).alias("least"))
+            start, stop = stop, 2 * stop
+            if start >= self.lists or waiting.isEmpty():
+                return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def _compared(self, asked: DataFrame, nearest: int) -> DataFrame:
+        """The nearest rows on each part of the lists, without those below a query's ``least`` score."""
+        shared = asked.sparkSession.sparkContext.broadcast(self.parts)
 
         @F.pandas_udf("int")
         def parts_of(numbers: pd.Series) -> pd.Series:
             return numbers.map(lambda number: shared.value.get(number, 0))
 
-        queries = queries.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-        asked = self._near_lists(queries.where(F.size("embedding") == self.length), lists, ratio, least=8)
         asked = asked.withColumn("parts", parts_of("list")).where("parts > 0")
         asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
         part = F.pmod(F.xxhash64("vec_id"), parts_of("list")).cast("int")
@@ -194,7 +231,7 @@ class PostingLists:
             rough = _unit(y) @ _unit(x).T
             rough[queries[:, None] == ids] = -np.inf
             least = np.partition(rough, -nearest, axis=1)[:, -nearest] if len(ids) > nearest else np.full(len(y), -2.0)
-            row, some = np.nonzero(rough >= np.maximum(least, -2.0)[:, None] - 1e-9)
+            row, some = np.nonzero(rough >= np.maximum(least, asked["least"].to_numpy())[:, None] - 1e-9)
             # Summed row by row, so equal vectors get equal scores in every part.
             score = (x[some] * y[row]).sum(axis=1) / (norms[some] * np.sqrt((y * y).sum(axis=1))[row])
             order = np.lexsort((ids[some], -score, row))
@@ -203,15 +240,12 @@ class PostingLists:
             return pd.DataFrame({"query_id": queries[row[kept]], "vec_id": ids[some[kept]], "score": score[kept]})
 
         keys = ["list", "part"]
-        found = (
+        return (
             asked.groupBy(*keys)
             .cogroup(held.groupBy(*keys))
             .applyInPandas(compare, "query_id long, vec_id long, score double")
             .distinct()
         )
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
-        return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

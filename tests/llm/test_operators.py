@@ -171,6 +171,18 @@ def test_nearest_vectors_against_brute_force(spark):
     assert got[100] == [101, 102, 103, 104, 105]
 
 
+def test_search_widens_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LIST_ROWS", 2)
+    x = np.random.default_rng(3).normal(size=(2000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors.PostingLists(table).search(table.where("vec_id % 20 = 0")).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    score = unit[::20] @ unit.T
+    score[np.arange(100), np.arange(0, 2000, 20)] = -2
+    true = {(20 * i, int(j)) for i, row in enumerate(score) for j in np.argsort(-row)[:5]}
+    assert len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(true)
+
+
 def test_chain_likelihood_sums_over_all_paths():
     rng = np.random.default_rng(1)
     start, move, emit = (rng.dirichlet(np.ones(n), k) for n, k in ((2, 1), (2, 2), (3, 2)))
