@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import money, seconds_between
 from ledgerlens.operators.features import NEAR_THRESHOLD_HIGH, NEAR_THRESHOLD_LOW
+from ledgerlens.operators.scan import Running, running_before
+
+REPORTING_THRESHOLD = 10_000
 
 def _epoch_seconds(c):
     return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
@@ -119,17 +122,114 @@ def per_sender_minutes(transfers: DataFrame, where=None) -> DataFrame:
     )
 
 
-def rolling_sender_volume(transfers: DataFrame, hours: int = 24) -> DataFrame:
-    """Per transfer: the sender's count and paid total over (t - hours, t]."""
+def _trailing(transfers: DataFrame, hours: int) -> DataFrame:
+    """Per (sender, timestamp): transfers and exact paid total over (t - hours, t]."""
     per_ts = per_sender_minutes(transfers).withColumn("_s", _epoch_seconds(F.col("timestamp")))
-    trailing = (
-        Window.partitionBy("from_account").orderBy("_s").rangeBetween(-(hours * 3600 - 1), 0)
+    trailing = Window.partitionBy("from_account").orderBy("_s").rangeBetween(-(hours * 3600 - 1), 0)
+    return per_ts.select(
+        "from_account", "timestamp", F.sum("n").over(trailing).alias("count"), F.sum("paid").over(trailing).alias("amount")
     )
-    rolled = per_ts.select(
+
+
+def rolling_sender_volume_alerts(transfers: DataFrame, threshold: float = REPORTING_THRESHOLD, hours: int = 24) -> DataFrame:
+    """Senders whose paid total over the trailing ``hours`` reaches ``threshold``, with the first time it does.
+
+    Totals are exact, in any currency and without conversion.
+    """
+    reached = _trailing(transfers, hours).where(F.col("amount") >= F.lit(str(threshold)).cast("decimal(30,10)"))
+    first = reached.groupBy("from_account").agg(F.min(F.struct("timestamp", "amount", "count")).alias("first"))
+    return first.select(
         "from_account",
-        "timestamp",
-        F.sum("n").over(trailing).alias("count_24h"),
-        F.sum("paid").over(trailing).cast("double").alias("amount_24h"),
+        F.col("first.timestamp").alias("first_crossing_time"),
+        F.col("first.amount").cast("double").alias("amount_24h"),
+        F.col("first.count").alias("count_24h"),
+    )
+
+
+def unusual_transfers(transfers: DataFrame, min_history: int = 10, times: int = 10) -> DataFrame:
+    """Transfers at least ``times`` the mean of what their sender paid before in the same currency.
+
+    The history is every transfer at a strictly earlier time; it must hold ``min_history`` of
+    them. A null currency is a currency of its own. Totals come from one row per minute, so
+    a busy sender costs no more than its minutes.
+    """
+    keys = ["from_account", "payment_currency"]
+    paid = money(F.col("amount_paid"))
+    minutes = transfers.groupBy(*keys, "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum(paid).alias("paid"), F.max(paid).alias("most"))
+    history = running_before(
+        minutes, keys, "timestamp", [Running("history_count", "sum", F.col("n")), Running("total", "sum", F.col("paid"))]
+    )
+    # Amount >= times * total / count, without dividing. Few minutes are left to join.
+    far = (F.col("most") > 0) & (F.col("most") * F.col("history_count") >= F.col("total") * times)
+    history = history.where((F.col("history_count") >= min_history) & far).alias("h")
+    same = [F.col(f"t.{k}").eqNullSafe(F.col(f"h.{k}")) for k in [*keys, "timestamp"]]
+    mean = F.col("total").cast("double") / F.col("history_count")
+    return (
+        transfers.alias("t")
+        .join(history, same)
+        .where((F.col("amount_paid") > 0) & (money(F.col("amount_paid")) * F.col("history_count") >= F.col("total") * times))
+        .select(
+            "line_no",
+            "t.from_account",
+            "t.timestamp",
+            "t.payment_currency",
+            "amount_paid",
+            "history_count",
+            mean.alias("history_mean"),
+            F.when(F.col("total") != 0, F.col("amount_paid") / mean).alias("times_usual"),
+        )
+    )
+
+
+def volume_subtotals(transfers: DataFrame) -> DataFrame:
+    """Volume by sending bank, payment currency and format, with every subtotal and the grand total.
+
+    ``bank_total``, ``currency_total`` and ``format_total`` tell which columns a row sums
+    over, so a null currency in the data is not mistaken for a total. The ledger is
+    aggregated once; subtotals add up its groups.
+    """
+    keys = {"from_bank": "bank_total", "payment_currency": "currency_total", "payment_format": "format_total"}
+    groups = transfers.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(money(F.col("amount_paid"))).alias("paid"), F.count_if("is_laundering").alias("illicit")
+    )
+    totals = groups.cube(*keys).agg(
+        *[F.grouping(key).cast("boolean").alias(flag) for key, flag in keys.items()],
+        F.sum("n").alias("transfer_count"),
+        F.sum("paid").cast("double").alias("total_amount_paid"),
+        F.sum("illicit").alias("illicit_count"),
+    )
+    return totals.select(*keys, *keys.values(), "transfer_count", "total_amount_paid", "illicit_count")
+
+
+def owner_structuring(transfers: DataFrame, accounts: DataFrame, threshold: float = REPORTING_THRESHOLD) -> DataFrame:
+    """Owners who pay ``threshold`` or more within one day in smaller transfers, over all their accounts.
+
+    ``accounts`` are normalized; a transfer counts for every owner of its sending account.
+    Transfers are summed per account and day before owners are joined.
+    """
+    limit = F.lit(str(threshold)).cast("decimal(30,10)")
+    small = transfers.where(money(F.col("amount_paid")) < limit)
+    daily = small.groupBy("from_bank", "from_account", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(money(F.col("amount_paid"))).alias("paid")
+    )
+    owners = accounts.select(F.col("bank_id").alias("from_bank"), F.col("account_number").alias("from_account"), "entity_id").distinct()
+    return (
+        daily.join(owners, ["from_bank", "from_account"])
+        .groupBy("entity_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("account_count"),
+            F.sum("n").alias("transfer_count"),
+            F.sum("paid").alias("total"),
+        )
+        .where(F.col("total") >= limit)
+        .select("entity_id", "day", "account_count", "transfer_count", F.col("total").cast("double").alias("total_amount"))
+    )
+
+
+def rolling_sender_volume(transfers: DataFrame, hours: int = 24) -> DataFrame:
+    """Per transfer: the sender's count and paid total over (t - hours, t]."""
+    rolled = _trailing(transfers, hours).select(
+        "from_account", "timestamp", F.col("count").alias("count_24h"), F.col("amount").cast("double").alias("amount_24h")
     )
     return transfers.select("line_no", "from_account", "timestamp").join(
         rolled, ["from_account", "timestamp"]

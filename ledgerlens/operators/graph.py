@@ -25,7 +25,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     checkpointed, so lineage stays one round deep and a lost executor only
     recomputes the current round.
     """
-    links = reuse(_undirected(edges))
+    links = materialize(_undirected(edges), "links")
     labels = materialize(nodes.select("id").distinct().withColumn("label", F.col("id")), "labels")
     while True:
         offered = links.join(labels.withColumnRenamed("id", "src"), "src").select(

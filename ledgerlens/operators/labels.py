@@ -98,25 +98,21 @@ def label_transactions(raw_ledger: DataFrame, labels: DataFrame) -> DataFrame:
     An illicit line (``is_laundering`` is ``'1'``) whose eleven fields joined
     by commas equal a labelled row text takes that label; an unmatched illicit
     line gets ``UNSPECIFIED`` and -1; every other line gets ``NONE`` and -1.
-    Only illicit lines carry a join key, so the rest never reach the join's
-    hash table. The label table is small relative to the ledger and adaptive
+    Only illicit lines go through the join; the two kinds are told apart by
+    ``is_laundering`` alone, which the Parquet reader filters. The label table is small relative to the ledger and adaptive
     execution broadcasts it once its measured size allows.
     """
     complete = F.lit(True)
     for name in RAW_FIELDS:
         complete = complete & F.col(name).isNotNull()
-    key = F.when(
-        (F.col("is_laundering") == "1") & complete, F.concat_ws(",", *[F.col(n) for n in RAW_FIELDS])
-    )
-    keyed = raw_ledger.withColumn("_key", key)
+    key = F.when(complete, F.concat_ws(",", *[F.col(n) for n in RAW_FIELDS]))
+    illicit = F.col("is_laundering") == "1"
     lab = labels.select(
         F.col("row_text").alias("_key"),
         F.col("pattern_type").alias("_type"),
         F.col("attempt_id").alias("_attempt"),
     )
-    # Only keyed (illicit) lines go through the join; the rest never shuffle,
-    # so the null key of the vast majority cannot pile up in one partition.
-    matched_side = keyed.where(F.col("_key").isNotNull()).join(lab, "_key", "left")
+    matched_side = raw_ledger.where(illicit).withColumn("_key", key).join(lab, "_key", "left")
     matched = F.col("_attempt").isNotNull()
     labelled = matched_side.select(
         "line_no",
@@ -124,14 +120,13 @@ def label_transactions(raw_ledger: DataFrame, labels: DataFrame) -> DataFrame:
         F.when(matched, F.col("_type")).otherwise(F.lit(UNSPECIFIED)).alias("pattern_type"),
         F.when(matched, F.col("_attempt")).otherwise(F.lit(-1)).cast("long").alias("attempt_id"),
     )
-    illicit = F.col("is_laundering") == "1"
-    unkeyed = keyed.where(F.col("_key").isNull()).select(
+    others = raw_ledger.where((F.col("is_laundering") != "1") | F.col("is_laundering").isNull()).select(
         "line_no",
         *RAW_FIELDS,
-        F.when(illicit, F.lit(UNSPECIFIED)).otherwise(F.lit(NO_PATTERN)).alias("pattern_type"),
+        F.lit(NO_PATTERN).alias("pattern_type"),
         F.lit(-1).cast("long").alias("attempt_id"),
     )
-    return labelled.unionByName(unkeyed)
+    return labelled.unionByName(others)
 
 
 def typology_distribution(labelled: DataFrame) -> DataFrame:

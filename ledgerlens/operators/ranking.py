@@ -2,46 +2,37 @@
 
 ``row_number()`` over an unpartitioned window pulls every row into one task.
 Here the rows are range-partitioned and sorted by the order (a distributed
-sort), each partition numbers its rows locally, and a per-partition count,
-one small row per partition, gives each partition its starting offset.
+sort) and numbered within each partition. The number of rows per partition,
+one small row each, gives every partition its starting offset.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.storage import reuse
+from ledgerlens.plans.storage import materialize
 
 
-def ordered_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def ordered_rank(df: DataFrame, order: list[Column], name: str = "rank", within: str | None = None) -> DataFrame:
     """``df`` plus a 1-based ``name`` column numbering rows in ``order``.
 
-    The order must be total (end it with a unique key) for ranks to be stable.
+    With ``within``, a column without nulls, each of its values is numbered on its
+    own, however many rows it has. The order must be total (end it with a unique
+    key) for ranks to be stable.
     """
-    spark = df.sparkSession
-    sorted_df = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
+    group = F.lit(0) if within is None else F.col(within)
+    # Stored, so that the counts and the numbering read the same sorted partitions.
+    placed = materialize(
+        df.withColumn("_group", group)
+        .orderBy("_group", *order)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")),
+        "ranked",
+    )
+    stretches = placed.groupBy("_group", "_part").agg(F.min("_at").alias("_from"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stretches.select(
+        "_group", "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_from") + 1).alias("_offset")
     )
-    # Kept so the counts and the numbering read the same sorted partitions; a
-    # recomputed block sorts the same rows the same way, so ids stay stable.
-    sorted_df = reuse(sorted_df)
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
-    by_part = dict(sorted((r["_part"], r["_n"]) for r in counts))
-    parts = sorted(by_part)
-    starts = [0] + list(accumulate(by_part[p] for p in parts))[:-1]
-    if parts:
-        offset = F.element_at(
-            F.create_map(*[x for p, s in zip(parts, starts) for x in (F.lit(p), F.lit(s))]),
-            F.col("_part"),
-        )
-    else:
-        offset = F.lit(0)
-    # Within a partition the monotonic id counts up from partition_id << 33.
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    ranked = sorted_df.withColumn(name, (offset + local + 1).cast("long"))
-    return ranked.drop("_part", "_mono")
+    ranked = placed.join(offsets, ["_group", "_part"]).withColumn(name, F.col("_at") + F.col("_offset"))
+    return ranked.select(*df.columns, name)

@@ -82,3 +82,29 @@ def running_in_order(
         )
     out = staged.join(inherited, "_blk", "left").select(*df.columns, *cols)
     return out
+
+
+def running_before(df: DataFrame, keys: list[str], time: str, specs: list[Running]) -> DataFrame:
+    """``df`` plus one column per spec: its aggregate over strictly earlier rows of the same key.
+
+    ``df`` has one row per key and ``time``, a timestamp. Days are the blocks here, so a
+    key that holds a third of all rows is spread over as many tasks as it has days.
+    Null keys are keys of their own. Sums start at 0, maxima are null without earlier rows.
+    """
+    values = [F.col(f"_v{i}") for i in range(len(specs))]
+    staged = df.select("*", F.to_date(time).alias("_day"), *[s.value.alias(f"_v{i}") for i, s in enumerate(specs)])
+    days = staged.groupBy(*keys, "_day").agg(*[_agg(s.kind, v).alias(f"_d{i}") for i, (s, v) in enumerate(zip(specs, values))])
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = days.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.col("_day").alias("_on"),
+        *[_agg(s.kind, F.col(f"_d{i}")).over(earlier).alias(f"_p{i}") for i, s in enumerate(specs)],
+    )
+    same = F.col("_day") == F.col("_on")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    inside = Window.partitionBy(*keys, "_day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    cols = [
+        _combine(s.kind, F.col(f"_p{i}"), _agg(s.kind, values[i]).over(inside)).alias(s.name) for i, s in enumerate(specs)
+    ]
+    return staged.join(inherited, same).select(*df.columns, *cols)

@@ -46,7 +46,11 @@ def _bank_number(bank_id: str) -> str:
 
 @dataclass(frozen=True)
 class Scope:
-    """Optional bounds on transfers; all set bounds must hold (inclusive)."""
+    """Optional bounds on transfers; all set bounds must hold (inclusive).
+
+    ``min_transaction_count`` doesn't restrict transfers. It is the count that a sender
+    must reach in threshold reports that name none themselves.
+    """
 
     start_date: dt.date | str | None = None
     end_date: dt.date | str | None = None
@@ -55,6 +59,7 @@ class Scope:
     account_id: str | None = None
     bank_id: str | None = None
     payment_format: str | None = None
+    min_transaction_count: int | None = None
 
     def predicate(self) -> Column:
         """One boolean column: the conjunction of every set bound."""

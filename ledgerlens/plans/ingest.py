@@ -2,7 +2,8 @@
 
 Both declare their schemas, quarantine what fails validation with a reason,
 and can be rerun after a stop: the transfers load replaces its outputs, and the
-accounts load merges by key, so a second run changes nothing.
+accounts load adds a batch whose rows replace older ones by key, so a second run
+changes nothing.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from ledgerlens.operators.normalize import (
     normalize_accounts,
     type_lines,
 )
-from ledgerlens.plans.storage import read_table, upsert
-from ledgerlens.schemas import RAW_FIELDS
+from ledgerlens.plans.storage import newest_rows, upsert
+from ledgerlens.schemas import ACCOUNTS_SCHEMA, LOADED_TRANSFER_SCHEMA, RAW_FIELDS
 
 
 def ingest_transactions(
@@ -37,9 +38,11 @@ def ingest_transactions(
         "line_no", *RAW_FIELDS, "reason"
     )
     base = out_dir.rstrip("/")
-    # Partitioned by calendar day so date scopes prune whole folders.
+    # Partitioned by calendar day so date scopes prune whole folders. Rebalancing gathers
+    # each day in few files, and splits days that are too large for one.
     (
         transfers.withColumn("day", F.to_date("timestamp"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(f"{base}/transfers")
@@ -54,7 +57,7 @@ def read_transfers_table(spark: SparkSession, path: str) -> DataFrame:
     Keeps the ``day`` partition column so that :class:`~ledgerlens.operators.scope.Scope`
     date bounds prune partitions; analytics ignore the extra column.
     """
-    return spark.read.parquet(path)
+    return spark.read.schema(LOADED_TRANSFER_SCHEMA).parquet(path)
 
 
 def ingest_accounts(spark: SparkSession, accounts: DataFrame, table_path: str) -> DataFrame:
@@ -63,6 +66,6 @@ def ingest_accounts(spark: SparkSession, accounts: DataFrame, table_path: str) -
     ``<table_path>_quarantine``. Returns the table after the merge.
     """
     valid = normalize_accounts(accounts).dropDuplicates(["bank_id", "account_number"])
-    upsert(valid, table_path, ["bank_id", "account_number"])
+    upsert(valid, table_path, ACCOUNTS_SCHEMA)
     invalid_accounts(accounts).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}_quarantine")
-    return read_table(spark, table_path)
+    return newest_rows(spark, table_path, ["bank_id", "account_number"], ACCOUNTS_SCHEMA)

@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import activity, endpoints, features, graph, labels, quality, rules
+from ledgerlens.operators import activity, endpoints, exposure, features, flows, graph, labels, quality, rule_weights, rules, typologies
 from ledgerlens.operators import alerts as alert_ops
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scoring
@@ -34,7 +34,7 @@ from ledgerlens.operators.scope import (
     filter_scope as keep_scope,
     lookback_scope,
 )
-from ledgerlens.plans import detection, ingest, preparation, threshold
+from ledgerlens.plans import detection, ingest, monitoring, preparation, threshold
 from ledgerlens.plans.storage import reuse, scratch_path
 from ledgerlens.schemas import RULE_CURRENCY, RULE_FAN, RULE_NAMES, RULE_RAPID, RULE_STRUCTURING
 from ledgerlens.sources import csv, tables
@@ -263,6 +263,21 @@ def threshold_report_lookback(
     return threshold.threshold_report(_transfers(spark, tables_dir), min_transaction_count, max_amount, scope)
 
 
+# The standing questions of the monitoring desk.
+QUESTIONS = [
+    threshold.Question(
+        "busy_ach",
+        Scope(start_date="2026-02-09", end_date="2026-02-22", max_amount=10000, payment_format="ACH", min_transaction_count=10),
+    ),
+    threshold.Question("near_limit", Scope(min_amount=9000, max_amount=9999.99, min_transaction_count=5), min_transaction_count=3),
+    threshold.Question("large", Scope(min_amount=100000)),
+]
+
+
+def threshold_questions(spark, tables_dir, questions: list[threshold.Question] = QUESTIONS) -> DataFrame:
+    return threshold.threshold_questions(_transfers(spark, tables_dir), questions)
+
+
 # Features
 
 
@@ -455,9 +470,69 @@ def investigate_account_rules_only(spark, tables_dir, account_id: str | None = N
     return detection.investigate_account_rules_only(_transfers(spark, tables_dir), account)
 
 
+def monitoring_run(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    return monitoring.monitoring_run(
+        spark,
+        tables.ledger(spark, tables_dir),
+        tables.pattern_lines(spark, tables_dir),
+        tables.bank_accounts(spark, tables_dir),
+        out_dir or scratch_path(spark, "monitoring"),
+    )
+
+
+def weekly_alert_changes(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    return monitoring.weekly_alert_changes(_transfers(spark, tables_dir), out_dir or scratch_path(spark, "weekly_alerts"))
+
+
+def alert_typology_precision(spark, tables_dir) -> DataFrame:
+    labelled = norm.normalize_labelled(_labelled(spark, tables_dir))
+    return monitoring.alert_typology_precision(_rule_alerts(spark, tables_dir), labelled)
+
+
+def typology_detection(spark, tables_dir) -> DataFrame:
+    return typologies.label_alerts(_rule_alerts(spark, tables_dir), _transfers(spark, tables_dir))
+
+
+def fit_rule_weights(spark, tables_dir) -> DataFrame:
+    return rule_weights.fit_rule_weights(_transfers(spark, tables_dir))
+
+
+def backtest_rule_weights(spark, tables_dir, split: str = "2026-02-16") -> DataFrame:
+    return rule_weights.backtest_rule_weights(_transfers(spark, tables_dir), split)
+
+
 # Activity, graph and distributions
 
 
+def illicit_exposure(spark, tables_dir) -> DataFrame:
+    return exposure.illicit_exposure(_transfers(spark, tables_dir))
+
+
+def money_rest_time(spark, tables_dir) -> DataFrame:
+    return flows.money_rest_time(_transfers(spark, tables_dir))
+
+
+def pass_through_accounts(spark, tables_dir) -> DataFrame:
+    return flows.pass_through_accounts(_transfers(spark, tables_dir))
+
+
+def rolling_sender_volume_alerts(spark, tables_dir, threshold: float = activity.REPORTING_THRESHOLD) -> DataFrame:
+    return activity.rolling_sender_volume_alerts(_transfers(spark, tables_dir), threshold)
+
+
+def unusual_transfers(spark, tables_dir) -> DataFrame:
+    return activity.unusual_transfers(_transfers(spark, tables_dir))
+
+
+def volume_subtotals(spark, tables_dir) -> DataFrame:
+    return activity.volume_subtotals(_transfers(spark, tables_dir))
+
+
+def owner_structuring(spark, tables_dir) -> DataFrame:
+    accounts = norm.normalize_accounts(tables.bank_accounts(spark, tables_dir))
+    return activity.owner_structuring(_transfers(spark, tables_dir), accounts)
+
+
 def counterparty_edges(spark, tables_dir) -> DataFrame:
     return activity.counterparty_edges(_transfers(spark, tables_dir))
 
@@ -543,6 +618,8 @@ def reference_sql(name: str) -> str | None:
         return None
     common = (_SQL_DIR / "_common.sql").read_text().strip()
     body = path.read_text().strip()
+    if body.startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {common},\n{body[15:]}"
     if body[:5].upper() == "WITH ":
         return f"WITH {common},\n{body[5:]}"
     return f"WITH {common}\n{body}"

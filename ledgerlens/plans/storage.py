@@ -1,9 +1,9 @@
 """Where jobs keep intermediate and output tables.
 
-Lineage is cut with reliable checkpoints in the shared folder the cluster names
-in ``spark.checkpoint.dir``; tables written by jobs go to the caller's path or,
-when none is given, to a fresh folder beside those checkpoints. Nothing here
-ever writes to a machine-local temporary folder on its own.
+Lineage is cut by writing a table to the shared folder that the cluster names in
+``spark.checkpoint.dir``; tables written by jobs go to the caller's path or,
+when none is given, to a fresh folder beside those. Nothing here ever writes to
+a machine-local temporary folder on its own.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,13 +33,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and return the stored copy.
+    """Compute ``df`` once into a new shared folder and return the stored table.
 
-    Use where lineage must be cut: iterative jobs, and writes that replace
-    the files they were computed from.
+    Use where lineage must be cut: iterative jobs, and results that are read
+    several times. The declared schema is used to read back, so an empty table
+    keeps its columns.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def reuse(df: DataFrame) -> DataFrame:
@@ -52,48 +55,41 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        df = reader.parquet(path)
-        df.schema  # resolves the files
-        return df
-    except AnalysisException:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def upsert(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
-    """Merge ``df`` into the Parquet table at ``path`` by ``keys``.
+def write_batch(df: DataFrame, path: str, batch: int) -> None:
+    """Write ``df`` as one batch of the table at ``path``, replacing only that batch."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch}")
 
-    The table is partitioned by a hash bucket of the key. Only buckets that
-    receive rows are rewritten: their stored rows whose key is not in ``df`` are
-    kept, the rest are replaced by ``df``'s rows. The merged buckets are
-    checkpointed before the overwrite, so the write never reads the files it
-    replaces, and rerunning the same merge gives the same table.
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All batches of the table at ``path`` with their number, ``batch``; no rows if there are none."""
+    full = StructType([*schema.fields, StructField("batch", LongType())])
+    found = read_if_exists(spark, path, full)
+    return spark.createDataFrame([], full) if found is None else found
+
+
+def upsert(df: DataFrame, path: str, schema: StructType) -> None:
+    """Add ``df`` to the table at ``path`` as its newest batch.
+
+    Nothing stored is touched, so a stop loses nothing: what a stopped merge left behind
+    is overruled, key by key, when it is run again. :func:`newest_rows` reads the table.
     """
-    spark = df.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = df.withColumn("_bucket", bucket)
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        merged = incoming
-    else:
-        touched = incoming.select("_bucket").distinct()
-        kept = (
-            existing.join(touched, "_bucket", "left_semi")
-            .join(incoming.select(*keys), keys, "left_anti")
-        )
-        merged = materialize(incoming.unionByName(kept.select(*incoming.columns)), "upsert")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by :func:`upsert`, without its bucket column."""
-    df = spark.read.parquet(path)
-    return df.drop("_bucket") if "_bucket" in df.columns else df
+    last = read_batches(df.sparkSession, path, schema).agg(F.max("batch")).first()[0]
+    write_batch(df.select(*schema.names), path, 0 if last is None else last + 1)
+
+
+def newest_rows(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """A table written by :func:`upsert`: for every key the row of its newest batch."""
+    values = [c for c in schema.names if c not in keys]
+    newest = F.max_by(F.struct(*values), F.col("batch")).alias("newest")
+    return read_batches(spark, path, schema).groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*schema.names)

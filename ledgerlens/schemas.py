@@ -46,6 +46,16 @@ TRANSFER_SCHEMA = T.StructType(
 )
 TRANSFER_COLUMNS = [f.name for f in TRANSFER_SCHEMA.fields]
 
+# The loaded transfers table: typed transfers with their labels, in a folder per day.
+LOADED_TRANSFER_SCHEMA = T.StructType(
+    [
+        *TRANSFER_SCHEMA.fields,
+        T.StructField("pattern_type", T.StringType()),
+        T.StructField("attempt_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
 ACCOUNT_FIELDS = ["bank_name", "bank_id", "account_number", "entity_id", "entity_name"]
 ACCOUNTS_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ACCOUNT_FIELDS])
 

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import money, seconds_between
 from ledgerlens.operators.activity import sessions_from_minutes
-from ledgerlens.operators.features import NEAR_THRESHOLD_HIGH, NEAR_THRESHOLD_LOW, account_features
+from ledgerlens.operators.feature_parts import account_links, account_parts, merge_parts
+from ledgerlens.operators.features import NEAR_THRESHOLD_HIGH, NEAR_THRESHOLD_LOW
 from ledgerlens.operators.normalize import check_lines, type_lines
 from ledgerlens.operators.scan import Running, running_in_order
-from ledgerlens.plans.storage import read_if_exists, read_table, upsert
+from ledgerlens.plans.storage import read_if_exists, write_batch as _write_batch
 from ledgerlens.schemas import RAW_FIELDS, RAW_LEDGER_SCHEMA, TRANSFER_COLUMNS
 
 TOO_LATE_HOURS = 96
@@ -55,10 +56,6 @@ def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
     query.awaitTermination()
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
-
-
 def _read_batches(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame | None:
     df = read_if_exists(spark, folder)
     if df is None:
@@ -224,31 +221,16 @@ def stream_structuring_watch(
 def upsert_account_features(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
     """Keep an account-features table current as ledger files arrive.
 
-    Each batch appends its valid lines to ``transfers``, recomputes the features
-    of the accounts it touches from every line involving them so far, and
-    merges those rows into ``features`` by account. Returns the features table.
+    Each batch writes what it adds to the accounts it touches: counts, totals and times, and
+    the counterparties and currencies it saw. No batch reads earlier lines. Returns the
+    features table, in which the parts of every account are merged.
     """
     base = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = _valid(batch)
-        _write_batch(valid, f"{base}/transfers", batch_id)
-        history = _read_batches(spark, f"{base}/transfers", batch_id)
-        touched = (
-            valid.select(F.explode(F.array("from_account", "to_account")).alias("account_id"))
-            .distinct()
-        )
-        senders = touched.withColumnRenamed("account_id", "from_account")
-        receivers = touched.withColumnRenamed("account_id", "to_account")
-        # Lines sent by a touched account, plus lines received by one from an
-        # untouched sender: every line involving a touched account, once.
-        involved = history.join(senders, "from_account", "left_semi").unionByName(
-            history.join(receivers, "to_account", "left_semi").join(
-                senders, "from_account", "left_anti"
-            )
-        )
-        fresh = account_features(involved.drop("batch")).join(touched, "account_id", "left_semi")
-        upsert(fresh, f"{base}/features", ["account_id"])
+        _write_batch(account_parts(valid), f"{base}/parts", batch_id)
+        _write_batch(account_links(valid), f"{base}/links", batch_id)
 
     run_to_end(source, f"{base}/_checkpoint", handle)
-    return read_table(spark, f"{base}/features")
+    return merge_parts(_read_batches(spark, f"{base}/parts"), _read_batches(spark, f"{base}/links"))
