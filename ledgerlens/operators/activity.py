@@ -10,7 +10,7 @@ bounded series instead of on the raw transfers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import money, seconds_between
@@ -99,17 +99,22 @@ def amount_percentiles_by_format(transfers: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def approx_counterparty_degree(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct receivers and senders per account (HyperLogLog++).
+def approx_counterparty_degree(transfers: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct receivers and senders per account (HyperLogLog).
 
-    Each account keeps a fixed-size sketch, so hub accounts cost no more
-    memory than small ones.
+    A sketch starts as a short list and grows to ``2 ** log_size`` registers at most, so
+    the many small accounts cost little and hub accounts have a bound. The standard
+    error is about 1 / sqrt(2 ** log_size), under one percent.
     """
+
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(log_size)))
+
     out = transfers.groupBy(F.col("from_account").alias("account_id")).agg(
-        F.approx_count_distinct("to_account", rsd).alias("out_degree_est")
+        distinct("to_account").alias("out_degree_est")
     )
     inn = transfers.groupBy(F.col("to_account").alias("account_id")).agg(
-        F.approx_count_distinct("from_account", rsd).alias("in_degree_est")
+        distinct("from_account").alias("in_degree_est")
     )
     return out.join(inn, "account_id", "full").fillna(0, ["out_degree_est", "in_degree_est"])
 

@@ -7,10 +7,11 @@ with no Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import ordered_rank
+from ledgerlens.plans.storage import materialize
 from ledgerlens.schemas import (
     ALERT_COLUMNS,
     LOW,
@@ -183,19 +184,24 @@ def alert_report(ranked_alerts: DataFrame) -> DataFrame:
     ).orderBy("rank")
 
 
+def sender_order() -> list[Column]:
+    return [F.desc("transaction_count"), F.asc("from_account")]
+
+
 def rank_senders(matches: DataFrame) -> DataFrame:
     """Threshold matches numbered 1.. by transfer count descending, then account."""
-    ranked = ordered_rank(matches, [F.desc("transaction_count"), F.asc("from_account")])
+    ranked = ordered_rank(matches, sender_order())
     return ranked.select("rank", "from_account", "transaction_count", "total_amount").orderBy(
         "rank"
     )
 
 
-def result_preview(ranked: DataFrame, k: int = 5, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` ranked rows, each carrying the total row count of ``ranked``."""
-    total = ranked.count()
-    return (
-        ranked.where(F.col(rank_col) <= k)
-        .withColumn("total_rows", F.lit(total).cast("long"))
-        .orderBy(rank_col)
-    )
+def result_preview(rows: DataFrame, order: list[Column], k: int = 5) -> DataFrame:
+    """The first ``k`` rows in ``order`` with their rank, each carrying the number of all rows.
+
+    Every task offers its first ``k`` rows; nothing else is sorted or ranked.
+    """
+    rows = materialize(rows, "preview")
+    first = rows.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return first.select(rank.alias("rank"), "*", F.lit(rows.count()).cast("long").alias("total_rows")).orderBy("rank")

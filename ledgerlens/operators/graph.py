@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.storage import materialize, reuse
+from ledgerlens.plans.storage import materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def counterparty_two_hop(transfers: DataFrame, account_id: str) -> DataFrame:
         .groupBy(F.col("b").alias("account_id"))
         .agg(F.count(F.lit(1)).alias("transfer_count"))
     )
-    first = reuse(first)
+    first = materialize(first, "neighbours")
     ring = first.select(F.col("account_id").alias("a"))
     second = (
         hops.join(ring, "a", "left_semi")

@@ -25,7 +25,6 @@ and the data, never on partitioning.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -173,18 +172,13 @@ class IsolationForestModel:
         return np.power(2.0, -mean_h / self.norm)
 
     def transform(self, df: DataFrame, out_col: str = "raw_score") -> DataFrame:
-        """``df`` plus ``out_col``, scored batch by batch on the executors."""
-        model = self
-        features = self.features
-        schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.DoubleType())])
-
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for pdf in batches:
-                x = pdf[features].to_numpy(dtype=np.float64)
-                pdf[out_col] = model.score_matrix(x) if len(pdf) else np.zeros(0)
-                yield pdf
-
-        return df.mapInPandas(score, schema)
+        """``df`` plus ``out_col``. Only the features are sent to Python, in batches."""
+
+        @F.pandas_udf("double")
+        def score(*features: pd.Series) -> pd.Series:
+            return pd.Series(self.score_matrix(np.column_stack(features).astype(np.float64)))
+
+        return df.withColumn(out_col, score(*self.features))
 
 
 class IsolationForest:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.normalize import normalize_labelled
 from ledgerlens.operators.scan import Running, running_in_order
+from ledgerlens.plans.storage import materialize
 from ledgerlens.schemas import NO_PATTERN, RAW_FIELDS, UNSPECIFIED
 
 BEGIN_MARK = "BEGIN LAUNDERING ATTEMPT"
@@ -140,7 +141,8 @@ def typology_distribution(labelled: DataFrame) -> DataFrame:
 
 def attempt_summary(labelled_raw: DataFrame, numbered: DataFrame) -> DataFrame:
     """Per labelled attempt: typology, valid transfers, accounts, time span, amount, currencies."""
-    transfers = normalize_labelled(labelled_raw).where(F.col("attempt_id") >= 0)
+    # Few transfers belong to attempts; they are stored, since three aggregates read them.
+    transfers = materialize(normalize_labelled(labelled_raw.where(F.col("attempt_id") >= 0)), "attempts")
     base = transfers.groupBy("attempt_id").agg(
         F.count(F.lit(1)).alias("transfer_count"),
         F.min("timestamp").alias("first_time"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import seconds_between
-from ledgerlens.operators.normalize import check_lines, type_lines
+from ledgerlens.functions import CHECKS, normalize_bank, seconds_between
+from ledgerlens.operators.normalize import check_lines
 from ledgerlens.operators.scan import Running, running_in_order
+from ledgerlens.plans.storage import materialize
 from ledgerlens.schemas import RAW_FIELDS
 
 LATE_AFTER_MINUTES = 60
@@ -56,42 +57,27 @@ def late_rows(transfers: DataFrame, minutes: int = LATE_AFTER_MINUTES) -> DataFr
 
 def ledger_quality_report(raw_ledger: DataFrame) -> DataFrame:
     """One row per measure: lines, valid, invalid by check, repeated, late, self-transfers."""
-    checked = check_lines(raw_ledger)
-    valid = checked.where(F.col("reason").isNull())
-    reasons = ["timestamp", "bank", "account", "amount", "label"]
-    is_self = (F.col("reason").isNull()) & (
-        (F.regexp_replace("from_bank", r"^0+(?=[0-9])", "") == F.regexp_replace("to_bank", r"^0+(?=[0-9])", ""))
-        & (F.col("from_account") == F.col("to_account"))
+    is_self = (normalize_bank(F.col("from_bank")) == normalize_bank(F.col("to_bank"))) & (F.col("from_account") == F.col("to_account"))
+    # All but the repeats needs four narrow columns, so the ledger is parsed once for them.
+    checked = materialize(
+        check_lines(raw_ledger).select("line_no", F.col("_time").alias("timestamp"), "reason", is_self.alias("is_self")), "checked"
     )
+    is_valid = F.col("reason").isNull()
     counts = checked.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-        *[F.count_if(F.col("reason") == r).alias(f"invalid_{r}") for r in reasons],
-        F.count_if(is_self).alias("self_transfers"),
+        F.count_if(is_valid).alias("valid"),
+        *[F.count_if(F.col("reason") == check).alias(f"invalid_{check}") for check in CHECKS],
+        F.count_if(is_valid & F.col("is_self")).alias("self_transfers"),
     )
     repeated = (
         raw_ledger.groupBy(*RAW_FIELDS)
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated"))
+        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated"))
     )
-    late = late_rows(type_lines(valid)).agg(F.count(F.lit(1)).alias("late"))
-    names = ["lines", "valid", *[f"invalid_{r}" for r in reasons]]
+    late = late_rows(checked.where(is_valid)).agg(F.count(F.lit(1)).alias("late"))
 
-    def stack(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(n).alias("measure"), F.col(n).cast("long").alias("value"))
-                        for n in cols
-                    ]
-                )
-            )
-        )
+    def measures(df: DataFrame) -> DataFrame:
+        rows = [F.struct(F.lit(n).alias("measure"), F.col(n).cast("long").alias("value")) for n in df.columns]
+        return df.select(F.inline(F.array(*rows)))
 
-    return (
-        stack(counts, names)
-        .unionByName(stack(repeated, ["repeated"]))
-        .unionByName(stack(late, ["late"]))
-        .unionByName(stack(counts, ["self_transfers"]))
-    )
+    return measures(counts).unionByName(measures(repeated)).unionByName(measures(late))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.iforest import IsolationForest
 from ledgerlens.operators.rules import rule_scores
-from ledgerlens.plans.storage import reuse
+from ledgerlens.plans.storage import materialize
 from ledgerlens.schemas import ACTIONS, FEATURE_COLUMNS, HIGH, LOW, MEDIUM
 
 MIN_SAMPLES_FOR_ML = 10
@@ -49,11 +49,11 @@ def hybrid_scores(
     scored = rule_scores(features)
     n = 0
     if use_model:
-        scored = reuse(scored)
+        scored = materialize(scored, "features")
         n = scored.count()
     if use_model and n >= min_samples_for_ml:
         model = IsolationForest(num_trees=num_trees, seed=seed).fit(scored, n=n)
-        raw = reuse(model.transform(scored))
+        raw = materialize(model.transform(scored), "raw_scores")
         scored = minmax_normalize(raw, "raw_score").drop("raw_score")
         used = True
     else:

@@ -1,10 +1,9 @@
 """Detection jobs: scope, features, rules, isolation forest, tiers, explanations
 and ranked alerts.
 
-Features are checkpointed before scoring because the model reads them several
-times (row count, sampling, scoring); the raw model scores are checkpointed
-because the min-max scaling reads them twice. Everything else is one lazy
-plan per job.
+With the model on, features are written to a table before scoring, because the model
+reads them several times (row count, sampling, scoring), and so are the raw model
+scores, which the min-max scaling reads twice. Everything else is one lazy plan per job.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from ledgerlens.operators.features import account_features
 from ledgerlens.operators.rules import rule_scores
 from ledgerlens.operators.scope import Scope, filter_scope
 from ledgerlens.operators.scoring import hybrid_scores, risk_tiers
-from ledgerlens.plans.storage import reuse
 from ledgerlens.schemas import LOW
 
 
@@ -31,8 +29,6 @@ def score_accounts(
 ) -> DataFrame:
     """Every account in scope with features, scores, tier and action."""
     features = account_features(filter_scope(transfers, scope))
-    if use_model:
-        features = reuse(features)
     scores = hybrid_scores(features, use_model=use_model, seed=seed)
     return risk_tiers(scores, high, medium)
 

@@ -35,7 +35,7 @@ from ledgerlens.operators.scope import (
     lookback_scope,
 )
 from ledgerlens.plans import detection, ingest, monitoring, preparation, threshold
-from ledgerlens.plans.storage import reuse, scratch_path
+from ledgerlens.plans.storage import materialize, scratch_path
 from ledgerlens.schemas import RULE_CURRENCY, RULE_FAN, RULE_NAMES, RULE_RAPID, RULE_STRUCTURING
 from ledgerlens.sources import csv, tables
 from ledgerlens.streaming import ledger_stream as streams
@@ -248,7 +248,8 @@ def rank_senders(spark, tables_dir, min_transaction_count: int | None = 10) -> D
 
 
 def result_preview(spark, tables_dir, k: int = 5) -> DataFrame:
-    return alert_ops.result_preview(rank_senders(spark, tables_dir), k)
+    matches = threshold.sender_count_threshold(_transfers(spark, tables_dir), 10)
+    return alert_ops.result_preview(matches, alert_ops.sender_order(), k)
 
 
 def threshold_report(spark, tables_dir, min_transaction_count=10, max_amount=10000.0) -> DataFrame:
@@ -356,7 +357,7 @@ def score_context(spark, tables_dir) -> DataFrame:
 
 
 def isolation_forest(spark, tables_dir, seed: int = 42) -> DataFrame:
-    feats = reuse(_features(spark, tables_dir))
+    feats = materialize(_features(spark, tables_dir), "features")
     model = IsolationForest(seed=seed).fit(feats)
     return model.transform(feats.select("account_id", *IsolationForest().features)).select(
         "account_id", "raw_score"
@@ -364,8 +365,7 @@ def isolation_forest(spark, tables_dir, seed: int = 42) -> DataFrame:
 
 
 def hybrid_score(spark, tables_dir, seed: int = 42) -> DataFrame:
-    feats = reuse(_features(spark, tables_dir))
-    return scoring.hybrid_scores(feats, use_model=True, seed=seed).select(
+    return scoring.hybrid_scores(_features(spark, tables_dir), use_model=True, seed=seed).select(
         "account_id", "ml_score", "rule_score", "hybrid_score", "triggered_rules", "ml_model_used"
     )
 

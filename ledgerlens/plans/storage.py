@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +43,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` in executor memory (spilling to disk) because it is read more
-    than once; a lost block is recomputed from its lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder, for tables a job writes."""
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"

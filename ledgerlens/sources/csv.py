@@ -37,12 +37,12 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def _read_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     df = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "true")
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
@@ -67,18 +67,22 @@ def write_transactions(labelled: DataFrame, path: str) -> None:
     _write(out, path)
 
 
-def read_transactions_text(spark: SparkSession, path: str) -> DataFrame:
-    """The labelled transactions CSV as thirteen text columns, by position."""
-    return _read_text(spark, path, LABELLED_TEXT_SCHEMA)
+def read_transactions_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """The labelled transactions CSV as thirteen text columns, by position.
+
+    Set ``line_breaks`` to false when no field holds a line break: a large file is then
+    split over many tasks, which is impossible while a break may be part of a field.
+    """
+    return _read_text(spark, path, LABELLED_TEXT_SCHEMA, line_breaks)
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """The labelled transactions CSV as typed transfers; invalid lines are rejected.
 
     Columns: the typed transfer columns (without ``line_no``), ``pattern_type``
-    and ``attempt_id`` as bigint.
+    and ``attempt_id`` as bigint. ``line_breaks`` is that of :func:`read_transactions_text`.
     """
-    text = read_transactions_text(spark, path).withColumn("line_no", F.lit(None).cast("long"))
+    text = read_transactions_text(spark, path, line_breaks).withColumn("line_no", F.lit(None).cast("long"))
     checked = check_lines(text).where(F.col("reason").isNull())
     typed = type_lines(checked, ("pattern_type", "attempt_id"))
     return typed.drop("line_no").withColumn("attempt_id", F.col("attempt_id").try_cast("long"))
