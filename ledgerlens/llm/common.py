@@ -42,6 +42,19 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_batches_small(spark: SparkSession, rows: int = 500) -> None:
+    """Have the session send at most ``rows`` rows to a Python worker at once.
+
+    Workers keep the memory of their largest batch. Spark's own 10,000 rows are fine for
+    numbers, but with whole texts they cost hundreds of megabytes in every worker. The
+    setting stays, because plans are carried out after their operator has returned.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    present = int(spark.conf.get(name))
+    if present <= 0 or present > rows:
+        spark.conf.set(name, str(rows))
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added while the table has such a column."""
     taken = {c.lower() for c in df.columns}

@@ -37,7 +37,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import documents, store, text_bytes
+from ledgerlens.llm.common import documents, keep_batches_small, store, text_bytes
 from ledgerlens.operators.graph import connected_components
 
 WORDS = 5
@@ -152,13 +152,12 @@ def _may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for start in range(0, len(batch), 1000):
-            some, out = batch.iloc[start : start + 1000], []
-            for doc_id, text in zip(some["doc_id"], some["text"]):
-                elements = shingles(text)
-                digest = xxhash.xxh128_digest(elements.tobytes())
-                out.append((doc_id, len(elements), digest, bitmap(elements), signatures(elements).view(np.int64)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "bits", "signatures"])
+        out = []
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            elements = shingles(text)
+            digest = xxhash.xxh128_digest(elements.tobytes())
+            out.append((doc_id, len(elements), digest, bitmap(elements), signatures(elements).view(np.int64)))
+        yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "bits", "signatures"])
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -331,6 +330,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Null texts count as empty; a text without words links with nothing. Rows without a
     ``doc_id`` are their own group. Rows that share a ``doc_id`` must share their text.
     """
+    keep_batches_small(docs.sparkSession)
     texts = docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
     named = texts.where("doc_id is not null")
     described = store(
