@@ -32,7 +32,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import documents, free_name, keep_batches_small
+from ledgerlens.llm.common import TEXTS, documents, free_name, send_in_batches
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -291,7 +291,7 @@ def tokenize(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
 
     Underscores are added to either name if ``docs`` has such a column.
     """
-    keep_batches_small(docs.sparkSession)
+    send_in_batches(docs.sparkSession, TEXTS)
     bpe = ByteBpe(docs.sparkSession, rank_path or default_ranks())
     ids, count = free_name(docs, "token_ids"), free_name(docs, "n_tokens")
     encoded = docs.withColumn(ids, bpe.encode(F.col("text")))

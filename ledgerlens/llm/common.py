@@ -42,17 +42,17 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_batches_small(spark: SparkSession, rows: int = 500) -> None:
-    """Have the session send at most ``rows`` rows to a Python worker at once.
+# Rows per batch for Python workers. A worker keeps the memory of its largest batch, so
+# whole texts go in small ones; rows of a few numbers go in large ones, for speed.
+TEXTS, NUMBERS = 500, 10_000
 
-    Workers keep the memory of their largest batch. Spark's own 10,000 rows are fine for
-    numbers, but with whole texts they cost hundreds of megabytes in every worker. The
-    setting stays, because plans are carried out after their operator has returned.
+
+def send_in_batches(spark: SparkSession, rows: int) -> None:
+    """Have the session send ``rows`` rows to a Python worker at once, from the next job on.
+
+    Spark has no such setting for a single query.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    present = int(spark.conf.get(name))
-    if present <= 0 or present > rows:
-        spark.conf.set(name, str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

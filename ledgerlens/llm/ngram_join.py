@@ -37,7 +37,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import documents, keep_batches_small, store, text_bytes
+from ledgerlens.llm.common import NUMBERS, TEXTS, documents, send_in_batches, store, text_bytes
 from ledgerlens.operators.graph import connected_components
 
 WORDS = 5
@@ -150,14 +150,21 @@ def _may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (100 + SIMILAR) * apart.astype(np.int64) <= (100 - SIMILAR) * sizes
 
 
+def sketch(elements: np.ndarray) -> int:
+    """The bitmap of a small set folded to 64 bits; 0 for others, for which it would tell nothing."""
+    if len(elements) >= _SMALL:
+        return 0
+    return int(_narrowed(np.frombuffer(bitmap(elements), np.uint64)[None], 1).view(np.int64)[0, 0])
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             elements = shingles(text)
             digest = xxhash.xxh128_digest(elements.tobytes())
-            out.append((doc_id, len(elements), digest, bitmap(elements), signatures(elements).view(np.int64)))
-        yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "bits", "signatures"])
+            out.append((doc_id, len(elements), digest, bitmap(elements), sketch(elements), signatures(elements).view(np.int64)))
+        yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "bits", "sketch", "signatures"])
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +175,7 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
 
     def edge(rows: pd.DataFrame, sign: int = 1) -> pd.DataFrame:
-        return pd.DataFrame({"a": rows["id"], "b": rows["id"], "signature": rows["signature"], "n": sign * rows["n"]})
+        return pd.DataFrame({"a": rows["id"], "b": rows["id"], "signature": rows["signature"], "n": sign * rows["n"], "sketch": rows["sketch"]})
 
     before = None
     for batch in batches:
@@ -179,7 +186,7 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield edge(first[first["signature"] == first["signature"].iloc[0]])
             before = batch.iloc[:0].assign(place=0)
         rows = pd.concat([before, batch], ignore_index=True)
-        signature, ids, n = (rows[c].to_numpy() for c in ("signature", "id", "n"))
+        signature, ids, n, sketches = (rows[c].to_numpy() for c in ("signature", "id", "n", "sketch"))
         starts = np.flatnonzero(np.diff(signature, prepend=signature[:1] + 1))
         run = np.repeat(starts, np.diff(np.append(starts, len(rows))))
         place = np.arange(len(rows)) - run
@@ -192,11 +199,15 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             late = late[(signature[late] == signature[late - back]) & ((place[late] <= _ALL_MEET) | (back <= _LATER_MEET))]
             small, large = np.minimum(n[late], n[late - back]), np.maximum(n[late], n[late - back])
             late = late[100 * small >= SIMILAR * large]
+            # Sketches of small sets rule out most that share one frequent element by chance.
+            apart = np.bitwise_count((sketches[late] ^ sketches[late - back]).view(np.uint64))
+            both = (n[late] < _SMALL) & (n[late - back] < _SMALL)
+            late = late[~both | _may_be_similar(apart, n[late] + n[late - back])]
             out.append(np.stack([ids[late], ids[late - back], signature[late], n[late]]))
         found = np.concatenate(out, axis=1)
         found = found[:, found[0] != found[1]]
         yield pd.DataFrame(
-            {"a": found[:2].min(axis=0), "b": found[:2].max(axis=0), "signature": found[2], "n": found[3]}
+            {"a": found[:2].min(axis=0), "b": found[:2].max(axis=0), "signature": found[2], "n": found[3], "sketch": 0}
         )
         new = np.arange(len(rows)) >= len(before)
         crowded = new & (place > _ALL_MEET)
@@ -209,15 +220,15 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield edge(before[before["signature"] == before["signature"].iloc[-1]])
 
 
-_MET = "a long, b long, signature long, n long"
+_MET = "a long, b long, signature long, n long, sketch long"
 
 
 def _candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a`` < ``b`` that met, and the rows of crowded signatures, from ``id``, ``n`` and ``signature``."""
+    """Pairs ``a`` < ``b`` that met, and the rows of crowded signatures, from ``id``, ``n``, ``sketch`` and ``signature``."""
     order = F.xxhash64("id", "signature")
     dealt = rows.repartitionByRange("signature", order).sortWithinPartitions("signature", order)
     met = store(dealt.mapInPandas(_meet, _MET), "candidates")
-    edges = met.where("a = b and n > 0").select("signature", F.col("a").alias("id"), "n").distinct()
+    edges = met.where("a = b and n > 0").select("signature", F.col("a").alias("id"), "n", "sketch").distinct()
     across = store(edges.repartition("signature").sortWithinPartitions("signature", order).mapInPandas(_meet, _MET), "candidates")
     met = met.unionByName(across)
     crowded = met.where("n < 0").select("signature", F.col("a").alias("id"), (-F.col("n")).alias("n")).distinct()
@@ -319,6 +330,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    send_in_batches(docs.sparkSession, TEXTS)
     sets = store(texts.select("doc_id", grams.asNondeterministic()("text").alias("grams")), "grams")
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").where(similar("a_grams", "b_grams")).select(pairs.columns)
@@ -330,11 +342,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Null texts count as empty; a text without words links with nothing. Rows without a
     ``doc_id`` are their own group. Rows that share a ``doc_id`` must share their text.
     """
-    keep_batches_small(docs.sparkSession)
+    send_in_batches(docs.sparkSession, TEXTS)
     texts = docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
     named = texts.where("doc_id is not null")
     described = store(
-        named.mapInPandas(_describe, "doc_id long, n_shingles long, digest binary, bits binary, signatures array<long>"), "signatures"
+        named.mapInPandas(_describe, "doc_id long, n_shingles long, digest binary, bits binary, sketch long, signatures array<long>"), "signatures"
     )
     equal = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     copies = store(
@@ -342,7 +354,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "copies",
     )
     nodes = described.join(copies, "doc_id", "left_anti")
-    rows = nodes.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    rows = nodes.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
+    send_in_batches(docs.sparkSession, NUMBERS)
     met, crowded = _candidates(rows)
     pairs = store(_possible(met, nodes), "pairs")
 
@@ -351,6 +364,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = _linked(groups, _between(closest, groups), named)
     groups = _linked(groups, _between(pairs, groups), named)
 
+    send_in_batches(docs.sparkSession, NUMBERS)
     unmet = store(_unmet(crowded, groups, nodes), "pairs")
     if not unmet.isEmpty():
         # Many pairs may join the same two groups; the closest one mostly settles it.

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import documents, fold, keep_batches_small, read_table, text_bytes
+from ledgerlens.llm.common import TEXTS, documents, fold, read_table, send_in_batches, text_bytes
 from ledgerlens.llm.hashed_text import FEATURES, gram_features, labelled_sample
 
 THRESHOLD = 0.3
@@ -140,5 +140,5 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` that a model of their own labelled documents does not reject."""
-    keep_batches_small(spark)
+    send_in_batches(spark, TEXTS)
     return drop_toxic(docs, _learn(spark, docs, tables_dir))
