@@ -225,7 +225,8 @@ _MET = "a long, b long, signature long, n long, sketch long"
 
 def _candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` that met, and the rows of crowded signatures, from ``id``, ``n``, ``sketch`` and ``signature``."""
-    order = F.xxhash64("id", "signature")
+    # One order for all signatures: similar texts share many, and so meet the same few each time.
+    order = F.xxhash64("id")
     dealt = rows.repartitionByRange("signature", order).sortWithinPartitions("signature", order)
     met = store(dealt.mapInPandas(_meet, _MET), "candidates")
     edges = met.where("a = b and n > 0").select("signature", F.col("a").alias("id"), "n", "sketch").distinct()
