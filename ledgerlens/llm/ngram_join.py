@@ -48,7 +48,7 @@ _MISS = 1e-6
 _SMALL = 64
 # Rows of a signature that all meet each other, and earlier rows that later ones meet.
 _ALL_MEET = 32
-_LATER_MEET = 4
+_LATER_MEET = 1
 # Rows on either side of one comparison of blocks.
 _BLOCK = 1000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
