@@ -11,7 +11,7 @@ the content of a few partitions; similar sets share one, and unrelated sets do n
 2. Texts with equal sets become one node, represented by the smallest id.
 3. Signatures are sorted across the cluster, so that equal ones are neighbours. The rows
    of a signature that few share all meet each other. In a crowded one each row first
-   meets a few before it, which links most of a large group at little cost.
+   meets the one before it, which links most of a large group at little cost.
 4. Candidates pass a bitmap that bounds how many 5-grams two sets differ in and never
    rejects a similar pair. What is left is checked exactly on the 5-grams of the whole
    texts: first the closest candidate of every node, then all that still join different
