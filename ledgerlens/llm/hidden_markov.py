@@ -16,9 +16,14 @@ with P(word) and P(class) from the counts of all training documents.
 3. Baum-Welch: each round, tasks run the forward and backward recursions over their
    part of the training documents and return expected counts, which Spark adds up.
    The first guess comes from a bounded sample; all later rounds read everything.
+   Both recursions run through whole texts. Long ones are worked on in parts of
+   ``_PART`` tokens side by side: the product of a part's steps is a small matrix, and
+   the chain of these tells each part what comes before and after it.
 4. The scaled forward recursion gives the exact likelihood of every whole text.
 
-The model has ``states * (states + classes)`` numbers, whatever the corpus.
+The model has ``states * (states + classes)`` numbers, whatever the corpus. Words of more
+than ``LONG_WORD`` bytes, as in text without spaces, are known by a 128-bit digest, which
+bounds the size of every table of words.
 """
 
 from __future__ import annotations
@@ -31,10 +36,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import documents, fold, store, text_bytes
+from ledgerlens.llm.common import NUMBERS, TEXTS, documents, fold, send_in_batches, store, text_bytes
 
 # Words every task knows; a bounded table of some MB.
 FREQUENT_WORDS = 100_000
@@ -46,8 +52,19 @@ CLASSES = 1 + OWN_CLASSES + GROUPS
 END = b"\n"
 # Counters are passed on when they hold this many words.
 _COUNTER_WORDS = 400_000
-# Longer training texts are cut into parts of this many tokens.
-_PART_TOKENS = 256
+# Longer words are replaced by a digest.
+LONG_WORD = 64
+# Tokens in a part of a long text, and in all parts that go through the recursions at once.
+_PART = 1024
+_ABREAST = 1 << 19
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The lower-cased words; long ones as a digest that no word equals, with their last three bytes."""
+    words = text.lower().split()
+    if words and len(max(words, key=len)) > LONG_WORD:
+        return [w if len(w) <= LONG_WORD else END + xxhash.xxh128_digest(w) + w[-3:] for w in words]
+    return words
 
 
 def _group(word: bytes) -> int:
@@ -67,7 +84,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in batch["text"]:
-                counter.update(text.lower().split())
+                counter.update(words_of(text))
                 counter[END] += 1
                 if len(counter) > _COUNTER_WORDS:
                     yield rows()
@@ -76,6 +93,18 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+@dataclass
+class Parts:
+    """Parts of texts: their classes, the text each is from, and the states around them."""
+
+    classes: list[np.ndarray]
+    text: np.ndarray
+    # Chances of the first state, given the text before.
+    before: np.ndarray
+    # Chance of the text that follows, up to a factor, by the state it starts in.
+    after: np.ndarray
+
+
 @dataclass
 class Chain:
     """Start, transition and emission probabilities of the hidden states."""
@@ -92,57 +121,91 @@ class Chain:
         np.fill_diagonal(move, 0.95 if states > 1 else 1.0)
         return cls(np.full(states, 1 / states), move, tilt / tilt.sum(axis=1, keepdims=True))
 
-    def _steps(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts side by side, longest first: order, class numbers by step, texts alive by step."""
-        lengths = np.array([len(x) for x in texts])
-        order = np.argsort(-lengths, kind="stable")
-        steps = np.zeros((lengths.max(), len(texts)), np.int64)
-        for column, i in enumerate(order):
-            steps[: lengths[i], column] = texts[i]
-        alive = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
-        return order, steps, alive
+    def _parts(self, texts: list[np.ndarray]) -> Parts:
+        """The texts in parts, each with what the rest of its text says about its first and last state."""
+        cut = [[text[i : i + _PART] for i in range(0, len(text), _PART)] for text in texts]
+        numbers = np.array([len(parts) for parts in cut])
+        parts = [part for of_text in cut for part in of_text]
+        before, after = np.tile(self.start, (len(parts), 1)), np.ones((len(parts), len(self.start)))
+        first = np.cumsum(numbers) - numbers
+        places = np.flatnonzero(np.repeat(numbers > 1, numbers))
+        steps = dict(zip(places, self._products([parts[i] for i in places])))
+        for start, end in zip(first[numbers > 1], (first + numbers)[numbers > 1]):
+            for i in range(start + 1, end):
+                state = before[i - 1] @ steps[i - 1]
+                before[i] = state / state.sum()
+            for i in range(end - 1, start, -1):
+                state = steps[i] @ after[i]
+                after[i - 1] = state / state.sum()
+        return Parts(parts, np.repeat(np.arange(len(texts)), numbers), before, after)
+
+    def _products(self, parts: list[np.ndarray]) -> np.ndarray:
+        """For each part, up to a factor, the chance of its classes and of the next state, given its first state."""
+        out = np.tile(np.eye(len(self.start)), (len(parts), 1, 1))
+        emit = np.ascontiguousarray(self.emit.T)
+        for some in _abreast(parts):
+            order, classes, starts, alive = _side_by_side([parts[i] for i in some])
+            steps = out[some[order]]
+            for t, n in enumerate(alive):
+                now = steps[:n] * emit[classes[starts[:n] + t]][:, None]
+                steps[:n] = (now / now.sum(axis=(1, 2), keepdims=True)) @ self.move
+            out[some[order]] = steps
+        return out
 
     def log10_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
         """Exact log10 probability of each sequence of classes, by the scaled forward recursion."""
-        out = np.zeros(len(texts))
-        order, steps, alive = self._steps(texts)
+        cut = self._parts(texts)
+        total = np.zeros(len(cut.classes))
         emit = np.ascontiguousarray(self.emit.T)
-        ahead, total = np.tile(self.start, (len(texts), 1)), np.zeros(len(texts))
-        for t, n in enumerate(alive):
-            now = ahead[:n] * emit[steps[t, :n]]
-            scale = now.sum(axis=1)
-            total[:n] += np.log10(scale)
-            ahead = (now / scale[:, None]) @ self.move
-        out[order] = total
-        return out
+        for some in _abreast(cut.classes):
+            order, classes, starts, alive = _side_by_side([cut.classes[i] for i in some])
+            some = some[order]
+            ahead = cut.before[some]
+            for t, n in enumerate(alive):
+                now = ahead[:n] * emit[classes[starts[:n] + t]]
+                scale = now.sum(axis=1)
+                total[some[:n]] += np.log10(scale)
+                ahead = (now / scale[:, None]) @ self.move
+        return np.bincount(cut.text, total, len(texts))
 
     def expected_counts(self, texts: list[np.ndarray]) -> Chain:
         """Expected starts, moves and emissions over the texts (forward and backward recursion)."""
         states = len(self.start)
-        _, steps, alive = self._steps(texts)
+        cut = self._parts(texts)
+        opens = np.diff(cut.text, prepend=-1) > 0
+        goes_on = np.diff(cut.text, append=len(texts)) == 0
         emit = np.ascontiguousarray(self.emit.T)
-        forward, scales = [], []
-        ahead = np.tile(self.start, (len(texts), 1))
-        for t, n in enumerate(alive):
-            now = ahead[:n] * emit[steps[t, :n]]
-            scales.append(now.sum(axis=1, keepdims=True))
-            forward.append(now / scales[-1])
-            ahead = forward[-1] @ self.move
-        moves, seen = np.zeros((states, states)), [None] * len(alive)
-        behind = np.ones((alive[-1], states))
-        for t in range(len(alive) - 1, -1, -1):
-            n = alive[t]
-            if len(behind) < n:
-                behind = np.concatenate([behind, np.ones((n - len(behind), states))])
-            seen[t] = forward[t] * behind
-            if t:
-                back = emit[steps[t, :n]] * behind / scales[t]
-                moves += forward[t - 1][:n].T @ back
-                behind = back @ self.move.T
-        classes = np.concatenate([steps[t, :n] for t, n in enumerate(alive)])
-        weights = np.concatenate(seen)
-        emissions = np.stack([np.bincount(classes, weights[:, k], self.emit.shape[1]) for k in range(states)])
-        return Chain(seen[0].sum(axis=0), moves * self.move, emissions)
+        begins, moves, emissions = np.zeros(states), np.zeros((states, states)), np.zeros(self.emit.shape)
+        for some in _abreast(cut.classes):
+            order, classes, starts, alive = _side_by_side([cut.classes[i] for i in some])
+            some = some[order]
+            forward, scales, ahead = [], [], cut.before[some]
+            for t, n in enumerate(alive):
+                now = ahead[:n] * emit[classes[starts[:n] + t]]
+                scales.append(now.sum(axis=1, keepdims=True))
+                forward.append(now / scales[-1])
+                ahead = forward[-1] @ self.move
+            behind, seen, places = np.zeros((0, states)), [], []
+            for t in range(len(alive) - 1, -1, -1):
+                n = alive[t]
+                # Parts that end here learn what follows, and count the move to it.
+                ending = some[len(behind) : n]
+                last, after = forward[t][len(behind) :], cut.after[ending]
+                chance = after @ self.move.T
+                total = (last * chance).sum(axis=1, keepdims=True)
+                moves += (last / total * goes_on[ending, None]).T @ after
+                behind = np.concatenate([behind, chance / total])
+                seen.append(forward[t] * behind)
+                places.append(classes[starts[:n] + t])
+                if t:
+                    back = emit[places[-1]] * behind / scales[t]
+                    moves += forward[t - 1][:n].T @ back
+                    behind = back @ self.move.T
+            begins += seen[-1][opens[some]].sum(axis=0)
+            weights, places = np.concatenate(seen), np.concatenate(places)
+            for k in range(states):
+                emissions[k] += np.bincount(places, weights[:, k], emissions.shape[1])
+        return Chain(begins, moves * self.move, emissions)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.start, self.move.ravel(), self.emit.ravel()])
@@ -159,18 +222,26 @@ class Chain:
         )
 
 
-def _parts(classes: bytes) -> list[np.ndarray]:
-    numbers = np.frombuffer(classes, "<u2")
-    return [numbers[i : i + _PART_TOKENS] for i in range(0, len(numbers), _PART_TOKENS)]
+def _side_by_side(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the texts, longest first; all their classes in a row; where each starts; texts alive by step."""
+    lengths = np.array([len(x) for x in texts])
+    order = np.argsort(-lengths, kind="stable")
+    lengths = lengths[order]
+    alive = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
+    return order, np.concatenate([texts[i] for i in order]), np.cumsum(lengths) - lengths, alive
+
 
+def _abreast(parts: list[np.ndarray]) -> list[np.ndarray]:
+    """Places of parts of about the same length, ``_ABREAST`` tokens or little more together."""
+    if not parts:
+        return []
+    lengths = np.array([len(x) for x in parts])
+    order = np.argsort(lengths, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // _ABREAST)) + 1)
 
-def _expected(chain: Chain, rows: pd.Series) -> Chain | None:
-    total = None
-    texts = [part for classes in rows for part in _parts(classes)]
-    for i in range(0, len(texts), 2048):
-        found = chain.expected_counts(texts[i : i + 2048])
-        total = found if total is None else total.plus(found)
-    return total
+
+def _classes(rows: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(x, "<u2") for x in rows]
 
 
 class HiddenMarkovModel:
@@ -211,7 +282,8 @@ class HiddenMarkovModel:
         """The columns ``keep`` plus token counts, class numbers and word probabilities.
 
         ``rare`` holds the words that tasks do not know; their probabilities come
-        from a join with the counts.
+        from a join with the counts. ``text_row`` numbers the rows. It holds once the
+        result is stored, which :meth:`train` and :meth:`score` expect.
         """
         frequent, own = self.frequent, self.own
         table = {word: (own.get(word) or _group(word), self.word_log10(count)) for word, count in frequent.items()}
@@ -223,7 +295,7 @@ class HiddenMarkovModel:
             for batch in batches:
                 out = []
                 for text in batch["text"]:
-                    words = text.lower().split()
+                    words = words_of(text)
                     words.append(END)
                     found = list(map(known.get, words))
                     rare = [word for word, entry in zip(words, found) if entry is None]
@@ -236,23 +308,29 @@ class HiddenMarkovModel:
 
         own_types = ", ".join(f"`{name}` {kind}" for name, kind in texts.select(keep).dtypes)
         added = "n_tokens long, frequent_known long, frequent_log10 double, classes binary, rare array<binary>"
-        return texts.select(*keep, "text").mapInPandas(encode, f"{own_types}, {added}")
+        encoded = texts.select(*keep, "text").mapInPandas(encode, f"{own_types}, {added}")
+        return encoded.withColumn("text_row", F.monotonically_increasing_id())
 
     def train(self, encoded: DataFrame, rounds: int = 3, sample: int = 2000, sample_rounds: int = 12) -> None:
-        """Baum-Welch over all rows of ``encoded``, from a guess fitted to ``sample`` of them."""
+        """Baum-Welch over all rows of ``encoded``, from a guess fitted to about ``sample`` different texts.
+
+        A hash of the text draws the sample, so it does not depend on the order of rows.
+        """
         mass = self.mass / self.mass.sum()
 
         def first_guess(chain: Chain):
             def fit(rows: pd.DataFrame) -> pd.DataFrame:
+                texts = _classes(sorted(rows["classes"]))
                 fitted = chain
                 for _ in range(sample_rounds):
-                    fitted = _expected(fitted, rows["classes"]).fitted(mass)
+                    fitted = fitted.expected_counts(texts).fitted(mass)
                 return pd.DataFrame({"numbers": [fitted.flat()]})
 
             return fit
 
         classes = encoded.select("classes")
-        few = classes.limit(sample).groupBy().applyInPandas(first_guess(self.chain), "numbers array<double>")
+        drawn = F.pmod(F.xxhash64("classes"), F.lit(max(classes.count(), 1))) < sample
+        few = classes.where(drawn).distinct().groupBy().applyInPandas(first_guess(self.chain), "numbers array<double>")
         for row in few.collect():
             self.chain = self._chain(np.array(row["numbers"]))
         for _ in range(rounds):
@@ -262,7 +340,7 @@ class HiddenMarkovModel:
                 total = None
                 for batch in batches:
                     if len(batch):
-                        found = _expected(shared.value, batch["classes"])
+                        found = shared.value.expected_counts(_classes(batch["classes"]))
                         total = found if total is None else total.plus(found)
                 if total is not None:
                     numbers = total.flat()
@@ -280,14 +358,14 @@ class HiddenMarkovModel:
         k = self.states
         return Chain(numbers[:k], numbers[k : k + k * k].reshape(k, k), numbers[k + k * k :].reshape(k, CLASSES))
 
-    def score(self, encoded: DataFrame, key: str) -> DataFrame:
-        """``encoded`` with ``base_score``, ``n_known`` and the model's ``score``; ``key`` must be unique."""
+    def score(self, encoded: DataFrame) -> DataFrame:
+        """``encoded`` with ``base_score``, ``n_known`` and the model's ``score``."""
         scale = F.lit(float(self.scale))
-        words = encoded.select(key, F.explode("rare").alias("word"))
+        words = encoded.select("text_row", F.explode("rare").alias("word"))
         count = F.coalesce("count", F.lit(0))
         rare = (
             words.join(self.counts, "word", "left")
-            .groupBy(key)
+            .groupBy("text_row")
             .agg(
                 F.sum(F.log10((count + 0.5) / scale)).alias("rare_log10"),
                 F.sum((count > 0).cast("long")).alias("rare_known"),
@@ -298,36 +376,39 @@ class HiddenMarkovModel:
         @F.pandas_udf("double")
         def chain_log10(rows: pd.Series) -> pd.Series:
             chain, mass = shared.value
-            texts = [np.frombuffer(x, "<u2") for x in rows]
-            by_length = np.argsort([len(x) for x in texts], kind="stable")
-            out = np.zeros(len(texts))
-            for i in range(0, len(texts), 512):
-                some = by_length[i : i + 512]
-                out[some] = chain.log10_likelihood([texts[j] for j in some])
-                out[some] -= [mass[texts[j]].sum() for j in some]
-            return pd.Series(out)
+            texts = _classes(rows)
+            return pd.Series(chain.log10_likelihood(texts) - [mass[text].sum() for text in texts])
 
         scored = encoded.drop("rare").withColumn("chain_log10", chain_log10("classes")).drop("classes")
         base = F.col("frequent_log10") + F.coalesce("rare_log10", F.lit(0.0))
         return (
-            scored.join(rare, key, "left")
+            scored.join(rare, "text_row", "left")
             .withColumn("n_known", F.col("frequent_known") + F.coalesce("rare_known", F.lit(0)))
             .withColumn("base_score", base)
             .withColumn("score", base + F.col("chain_log10"))
         )
 
 
-def text_likelihoods(spark: SparkSession, tables_dir: str, states: int = 8) -> DataFrame:
-    """Every document's log10 probability under a model of four fifths of them.
+def likelihoods(docs: DataFrame, states: int = 8) -> DataFrame:
+    """The log10 probability of every row of ``docs`` under a model of four fifths of them.
 
     Null and empty texts are a single end. ``base_score`` is the same text's score
-    when words are drawn one by one from the smoothed counts.
+    when words are drawn one by one from the smoothed counts. Rows are scored one by
+    one, whether or not they share a ``doc_id``; those without one are learned from.
+    Without rows there is no result.
     """
-    held_out = fold(F.col("doc_id"), 5) == 1
-    texts = documents(spark, tables_dir).select("doc_id", held_out.alias("held_out"), text_bytes(F.col("text")).alias("text"))
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 1, F.lit(False))
+    texts = docs.select("doc_id", held_out.alias("held_out"), text_bytes(F.col("text")).alias("text"))
+    send_in_batches(docs.sparkSession, TEXTS)
     model = HiddenMarkovModel(store(count_words(texts.where(~F.col("held_out"))), "word_counts"), states)
     encoded = store(model.encode(texts, ["doc_id", "held_out"]), "word_classes")
+    send_in_batches(docs.sparkSession, NUMBERS)
     model.train(encoded.where(~F.col("held_out")))
-    return model.score(encoded, "doc_id").select(
+    return model.score(encoded).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model trained on the others."""
+    return likelihoods(documents(spark, tables_dir))
