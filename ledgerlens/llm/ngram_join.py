@@ -51,6 +51,8 @@ _ALL_MEET = 32
 _LATER_MEET = 1
 # Rows on either side of one comparison of blocks.
 _BLOCK = 1000
+# Bits that tell which texts may be wanted, in bitmaps of Spark's fixed size: 8 MiB in all.
+_PLACES, _BITMAP = 1 << 26, 1 << 15
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # The lowest bit of a signature tells single elements from partitions.
 _ONE = np.uint64(1)
@@ -313,6 +315,22 @@ def _unmet(crowded: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame
     return found.distinct()
 
 
+def _with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, without shuffling most others.
+
+    A bitmap of hashed ids, of the same size for every corpus, goes to all tasks and rules
+    out rows before the join, which decides.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES))
+    bit = place % _BITMAP
+    number = F.floor(place / _BITMAP).alias("bitmap_number")
+    bitmaps = wanted.groupBy(number).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    possible = docs.withColumn("bitmap_number", number).join(F.broadcast(bitmaps), "bitmap_number").where(is_set)
+    return possible.select(docs.columns).join(wanted, "doc_id", "left_semi")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that are similar, decided on the 5-grams of their whole texts."""
 
@@ -330,7 +348,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return pd.Series(out, dtype=bool)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = _with_ids(docs, wanted).dropDuplicates(["doc_id"])
     send_in_batches(docs.sparkSession, TEXTS)
     sets = store(texts.select("doc_id", grams.asNondeterministic()("text").alias("grams")), "grams")
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")

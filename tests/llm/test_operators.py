@@ -127,7 +127,7 @@ def test_similar_groups_in_crowds(spark):
 
 
 def test_sets_that_meet_once_are_candidates(spark):
-    rows = spark.createDataFrame([(7, 1, 100), (7, 2, 90), (9, 3, 100)], "signature long, id long, n long")
+    rows = spark.createDataFrame([(7, 1, 100, 0), (7, 2, 90, 0), (9, 3, 100, 0)], "signature long, id long, n long, sketch long")
     pairs, crowded = ngram_join._candidates(rows)
     assert [tuple(r) for r in pairs.collect()] == [(1, 2)] and crowded.count() == 0
 
@@ -205,3 +205,12 @@ def test_toxicity_on_held_out_labels(spark, tiny):
     clean = scored.where("toxic = 0")
     assert clean.where("score < 0.3").count() >= 0.95 * clean.count()
     assert scored.where("toxic = 1").agg({"score": "avg"}).first()[0] > 5 * clean.agg({"score": "avg"}).first()[0]
+
+
+def test_rows_found_by_id(spark):
+    docs = spark.range(-500, 1500).selectExpr("id AS doc_id", "'made up' AS text")
+    docs = docs.unionByName(docs.where("doc_id < 0"))
+    wanted = spark.range(-100, 5000, 7).withColumnRenamed("id", "doc_id")
+    found = sorted(r.doc_id for r in ngram_join._with_ids(docs, wanted).collect())
+    assert found == sorted([i for i in range(-100, 1500, 7)] + [i for i in range(-100, 0, 7)])
+    assert ngram_join._with_ids(docs, wanted.limit(0)).count() == 0
