@@ -257,12 +257,13 @@ def listed(spans: Column) -> Column:
     )
 
 
+def _number(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: their number by known format, a digest of those, and all spans."""
     found = find_secrets(documents(spark, tables_dir).select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"] != KINDS.index("random"))
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-        for kind, name in enumerate(KINDS[:3])
-    ]
+    counts = [_number("secrets", kind).alias(f"n_{kind}") for kind in KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

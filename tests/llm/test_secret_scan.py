@@ -1,12 +1,13 @@
 """Secret scans against patterns applied one by one. All keys and passwords are made up for the test."""
 
 import base64
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.secret_scan import KINDS, find_secrets, running_sums
+from ledgerlens.llm.secret_scan import KINDS, document_secrets, find_secrets, running_sums
 from tests.llm.rows import prose
 
 ASSIGNED = re.compile(
@@ -55,6 +56,16 @@ def test_random_strings_are_found_and_ordinary_ones_are_not(spark):
         assert texts[i][start:end] == keys[i]
 
 
+def test_numbers_by_format_do_not_depend_on_order(spark, workdir):
+    texts = ["AKIA" + "X7" * 8, "0af9" * 6 + " token=abcdef", "token=abcdef secret=ghijkl passwd=mnopqr", "AKIA" + "Q" * 16 + " " + "12ab" * 6, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    for row in document_secrets(spark, workdir).collect():
+        spans = known(texts[row["doc_id"]] or "")
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == [sum(s[1] == kind for s in spans) for kind in range(3)]
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_columns_and_rows_are_kept(spark):
     rows = [(None, "token=abcdef"), (None, "token=abcdef"), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("secrets", F.lit("clash"))
