@@ -566,11 +566,11 @@ def counterparty_two_hop(spark, tables_dir, account_id: str | None = None) -> Da
     return graph.counterparty_two_hop(_transfers(spark, tables_dir), account)
 
 
-# Streams over the ledger file, processed to the end
+# Streams over the ledger table, processed to the end
 
 
 def _ledger_source(spark, tables_dir) -> DataFrame:
-    return streams.ledger_stream(spark, tables_dir, pattern=f"{tables.LEDGER}.parquet")
+    return streams.table_stream(spark, tables.table_path(tables_dir, tables.LEDGER))
 
 
 def stream_ingest_ledger(spark, tables_dir, out_dir: str | None = None) -> DataFrame:

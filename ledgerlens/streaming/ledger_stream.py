@@ -45,6 +45,17 @@ def ledger_stream(
     )
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A streaming DataFrame of the ledger table at ``path``: one Parquet file or a folder of them.
+
+    The files of a table are in no order, so all that are there at the start form one batch,
+    in which ``line_no`` gives the order.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # Spark streams a single file only when it is named by a pattern.
+    return spark.readStream.schema(RAW_LEDGER_SCHEMA).parquet(f"{folder}/{{{name}}}")
+
+
 def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Process every available file, batch by batch, then stop."""
     query = (

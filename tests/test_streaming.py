@@ -10,8 +10,10 @@ from ledgerlens.operators.activity import daily_structuring, hourly_sender_volum
 from ledgerlens.operators.features import account_features
 from ledgerlens.operators.normalize import normalize_transactions
 from ledgerlens.operators.quality import late_rows, with_max_seen
+from ledgerlens.plans import jobs
 from ledgerlens.sources.tables import ledger
 from ledgerlens.streaming import ledger_stream as streams
+from tests.helpers import line, raw_rows
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,28 @@ def test_state_free_streams_match_batch(spark, split_source, workdir):
     assert diff_frames(watch.toPandas(), daily_structuring(transfers).toPandas()) is None
     feats = streams.upsert_account_features(spark, _source(spark, folder), os.path.join(workdir, "f"))
     assert diff_frames(feats.toPandas(), account_features(transfers).toPandas(), rel=1e-9) is None
+
+
+@pytest.fixture(scope="module")
+def table_in_parts(spark):
+    """A ledger table stored as a folder whose files are not in line order."""
+    import tempfile
+
+    tables_dir = tempfile.mkdtemp(prefix="ledgerlens-parts-", dir="/tmp")
+    hours = [5, 1, 1, 7, 3, 3, 9, 2]
+    rows = [line(i, f"2024/03/01 {h:02d}:{i:02d}", "1", f"A{i % 2}", "2", "B", "9500.00") for i, h in enumerate(hours)]
+    rows.append(line(8, "2024/03/09 00:00", "1", "A1", "2", "A0", "20.00"))
+    rows.append(line(9, "2024/03/01 00:00", "1", "A1", "2", "A0", "30.00"))
+    raw_rows(spark, rows).repartition(3, "line_no").write.parquet(os.path.join(tables_dir, "ledger.parquet"))
+    return tables_dir
+
+
+def _assert_result(found, expected):
+    expected = expected.toPandas()
+    assert len(expected) > 0
+    assert diff_frames(found.toPandas(), expected, rel=1e-9) is None
+
+
+def test_hourly_sender_volume_of_a_table_in_parts(spark, table_in_parts):
+    in_time = normalize_transactions(ledger(spark, table_in_parts)).where("line_no != 9")
+    _assert_result(jobs.stream_hourly_sender_volume(spark, table_in_parts), hourly_sender_volume(in_time))
