@@ -95,3 +95,7 @@ def _assert_result(found, expected):
 def test_hourly_sender_volume_of_a_table_in_parts(spark, table_in_parts):
     in_time = normalize_transactions(ledger(spark, table_in_parts)).where("line_no != 9")
     _assert_result(jobs.stream_hourly_sender_volume(spark, table_in_parts), hourly_sender_volume(in_time))
+
+
+def test_ingest_of_a_table_in_parts(spark, table_in_parts):
+    _assert_result(jobs.stream_ingest_ledger(spark, table_in_parts), normalize_transactions(ledger(spark, table_in_parts)))
