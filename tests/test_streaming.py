@@ -99,3 +99,6 @@ def test_hourly_sender_volume_of_a_table_in_parts(spark, table_in_parts):
 
 def test_ingest_of_a_table_in_parts(spark, table_in_parts):
     _assert_result(jobs.stream_ingest_ledger(spark, table_in_parts), normalize_transactions(ledger(spark, table_in_parts)))
+
+def test_late_rows_of_a_table_in_parts(spark, table_in_parts):
+    _assert_result(jobs.stream_late_rows(spark, table_in_parts), late_rows(normalize_transactions(ledger(spark, table_in_parts))))
