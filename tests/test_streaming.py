@@ -102,3 +102,7 @@ def test_ingest_of_a_table_in_parts(spark, table_in_parts):
 
 def test_late_rows_of_a_table_in_parts(spark, table_in_parts):
     _assert_result(jobs.stream_late_rows(spark, table_in_parts), late_rows(normalize_transactions(ledger(spark, table_in_parts))))
+
+def test_sender_sessions_of_a_table_in_parts(spark, table_in_parts):
+    transfers = normalize_transactions(ledger(spark, table_in_parts))
+    _assert_result(jobs.stream_sender_sessions(spark, table_in_parts), sender_sessions(transfers))
