@@ -106,3 +106,7 @@ def test_late_rows_of_a_table_in_parts(spark, table_in_parts):
 def test_sender_sessions_of_a_table_in_parts(spark, table_in_parts):
     transfers = normalize_transactions(ledger(spark, table_in_parts))
     _assert_result(jobs.stream_sender_sessions(spark, table_in_parts), sender_sessions(transfers))
+
+def test_structuring_watch_of_a_table_in_parts(spark, table_in_parts):
+    transfers = normalize_transactions(ledger(spark, table_in_parts))
+    _assert_result(jobs.stream_structuring_watch(spark, table_in_parts), daily_structuring(transfers))
