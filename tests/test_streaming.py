@@ -110,3 +110,7 @@ def test_sender_sessions_of_a_table_in_parts(spark, table_in_parts):
 def test_structuring_watch_of_a_table_in_parts(spark, table_in_parts):
     transfers = normalize_transactions(ledger(spark, table_in_parts))
     _assert_result(jobs.stream_structuring_watch(spark, table_in_parts), daily_structuring(transfers))
+
+def test_upserted_features_of_a_table_in_parts(spark, table_in_parts):
+    transfers = normalize_transactions(ledger(spark, table_in_parts))
+    _assert_result(jobs.upsert_account_features(spark, table_in_parts), account_features(transfers))
