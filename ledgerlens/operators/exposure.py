@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans.storage import materialize
 
+# Bits that tell which accounts may be wanted; 4 MiB in all, however many accounts there are.
+_PLACES, _WORD = 1 << 25, 64
+
+
+def sent_by(transfers: DataFrame, senders: DataFrame) -> DataFrame:
+    """Transfers whose ``from_account`` is among ``senders``, and a few others.
+
+    Bits of hashed accounts go to all tasks, so the other transfers are left out before a join moves them.
+    """
+    place = F.pmod(F.xxhash64("from_account"), F.lit(_PLACES))
+    word, bit = F.floor(place / _WORD).alias("_word"), (place % _WORD).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = senders.groupBy(word).agg(F.bit_or(mark).alias("_bits"))
+    marked = transfers.withColumn("_word", word).join(F.broadcast(words), "_word")
+    return marked.where(F.getbit("_bits", bit) == 1).select(*transfers.columns)
+
 
 def illicit_exposure(transfers: DataFrame) -> DataFrame:
     """Accounts that money of confirmed illicit transfers can have reached.
@@ -40,7 +56,7 @@ def illicit_exposure(transfers: DataFrame) -> DataFrame:
         round_no += 1
         senders = reached.where("improved").select(F.col("account_id").alias("from_account"), "arrival")
         offered = (
-            edges.join(senders, "from_account")
+            sent_by(edges, senders).join(senders, "from_account")
             .where(F.col("timestamp") > F.col("arrival"))
             .groupBy(F.col("to_account").alias("account_id"))
             .agg(F.min("timestamp").alias("offer"))

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from ledgerlens.operators.activity import unusual_transfers
-from ledgerlens.operators.exposure import illicit_exposure
+from ledgerlens.operators.exposure import illicit_exposure, sent_by
 from ledgerlens.operators.flows import money_rest_time, pass_through_accounts
 from ledgerlens.operators.typologies import find_shapes, label_alerts
 from ledgerlens.schemas import TRANSFER_SCHEMA
@@ -52,6 +52,15 @@ def test_exposure_follows_time(spark, ledger):
     assert illicit_exposure(table.where("not is_laundering")).count() == 0
 
 
+def test_other_senders_are_left_out_before_a_join(spark):
+    sent = spark.range(20_000).selectExpr("concat('S', id % 5000) as from_account", "id")
+    wanted = spark.range(100).selectExpr("concat('S', id) as from_account")
+    kept = [r["from_account"] for r in sent_by(sent, wanted).collect()]
+    assert sum(int(a[1:]) < 100 for a in kept) == 400
+    assert len(kept) < 500
+    assert sent_by(sent, wanted.where("false")).count() == 0
+
+
 def test_rest_time_and_pass_through(spark, ledger):
     moves = [r for r in ledger if r[3] != r[5]]
     rests, passed = {}, {}
