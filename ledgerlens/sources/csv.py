@@ -26,6 +26,9 @@ from ledgerlens.schemas import (
 # Stands in for a quoted empty field while reading, so "" and null stay apart.
 _EMPTY_MARK = "\u0001"
 
+# A file with line breaks in its fields is read by one task, so files are kept small.
+LINES_PER_FILE = 500_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -34,7 +37,7 @@ _WRITE_OPTIONS = {
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS, maxRecordsPerFile=LINES_PER_FILE).csv(path)
 
 
 def _read_text(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:

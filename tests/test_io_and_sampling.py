@@ -1,4 +1,5 @@
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,15 @@ def test_transactions_csv_round_trip_keeps_text(spark, workdir):
     assert len(typed) == 1 and typed[0]["from_bank"] == "12" and typed[0]["attempt_id"] == -1
 
 
+def test_transactions_csv_is_cut_into_files(spark, workdir, monkeypatch):
+    monkeypatch.setattr(csv, "LINES_PER_FILE", 10)
+    rows = [line(i, "2026/02/03 07:05", "1", "A", "2", "B\nC", str(i)) for i in range(35)]
+    labelled = raw_rows(spark, rows).coalesce(1).selectExpr("*", "'NONE' as pattern_type", "-1L as attempt_id")
+    csv.write_transactions(labelled, workdir)
+    assert len([f for f in os.listdir(workdir) if f.endswith(".csv")]) == 4
+    assert sorted(int(r["amount_paid"]) for r in csv.read_transactions_text(spark, workdir).collect()) == list(range(35))
+
+
 def test_accounts_upsert_is_idempotent_and_replaces_keys(spark, workdir):
     first = spark.createDataFrame(
         [("Bank", "0042", "AAA", "E1", "Trust #1"), ("Bank", "42", "AAA", "E1", "Trust #1"), ("Bad", "x", "C", "E", "N")],
