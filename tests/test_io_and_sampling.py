@@ -44,6 +44,7 @@ def test_transactions_csv_is_cut_into_files(spark, workdir, monkeypatch):
     csv.write_transactions(labelled, workdir)
     assert len([f for f in os.listdir(workdir) if f.endswith(".csv")]) == 4
     assert sorted(int(r["amount_paid"]) for r in csv.read_transactions_text(spark, workdir).collect()) == list(range(35))
+    assert csv.read_transactions(spark, workdir).count() == 35
 
 
 def test_accounts_upsert_is_idempotent_and_replaces_keys(spark, workdir):
