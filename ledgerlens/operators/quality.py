@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import CHECKS, normalize_bank, seconds_between
@@ -14,13 +14,23 @@ from ledgerlens.schemas import RAW_FIELDS
 LATE_AFTER_MINUTES = 60
 
 
+def by_content(raw_ledger: DataFrame) -> GroupedData:
+    """Ledger lines grouped by their eleven raw fields.
+
+    Hardly any line repeats, so grouping where lines are read would only fill memory. Equal
+    lines are brought together by a hash first, and each task then groups a small share.
+    """
+    placed = raw_ledger.withColumn("_content", F.xxhash64(*RAW_FIELDS)).repartition("_content")
+    return placed.groupBy("_content", *RAW_FIELDS)
+
+
 def duplicate_transfers(raw_ledger: DataFrame) -> DataFrame:
     """Contents of the eleven raw fields exported on two or more lines.
 
     Grouping treats two nulls as equal, as the export does.
     """
     return (
-        raw_ledger.groupBy(*RAW_FIELDS)
+        by_content(raw_ledger)
         .agg(
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.activity import amount_percentiles_by_format, approx_counterparty_degree
 from ledgerlens.operators.features import account_features
 from ledgerlens.operators.normalize import normalize_transactions
+from ledgerlens.operators.quality import duplicate_transfers
 from ledgerlens.operators.sampling import stratified_sample
 from ledgerlens.plans.ingest import ingest_accounts
 from ledgerlens.schemas import ACCOUNTS_SCHEMA, RAW_FIELDS
@@ -100,3 +101,14 @@ def test_approximate_degree_and_percentiles_within_bounds(spark, tiny):
             v = pcts[fmt][col]
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= 0.01 * n + 1
+
+
+def test_repeated_lines_are_grouped_after_they_are_spread(spark):
+    rows = [line(i, "2026/02/03 07:05", "1", "A", "2", None if i % 2 else "B", str(i // 4)) for i in range(12)]
+    raw = raw_rows(spark, rows)
+    found = duplicate_transfers(raw)
+    assert sorted((r["first_line_no"], r["last_line_no"], r["copies"]) for r in found.collect()) == [
+        (first, first + 2, 2) for first in (0, 1, 4, 5, 8, 9)
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
