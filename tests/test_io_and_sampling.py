@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.activity import amount_percentiles_by_format, approx_counterparty_degree
 from ledgerlens.operators.features import account_features
 from ledgerlens.operators.normalize import normalize_transactions
-from ledgerlens.operators.quality import duplicate_transfers
+from ledgerlens.operators.quality import duplicate_transfers, ledger_quality_report
 from ledgerlens.operators.sampling import stratified_sample
 from ledgerlens.plans.ingest import ingest_accounts
 from ledgerlens.schemas import ACCOUNTS_SCHEMA, RAW_FIELDS
@@ -112,3 +112,4 @@ def test_repeated_lines_are_grouped_after_they_are_spread(spark):
     ]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.rindex("Exchange") :]
+    assert {r["measure"]: r["value"] for r in ledger_quality_report(raw).collect()}["repeated"] == 6
