@@ -20,6 +20,10 @@ def transfer(no, hours, sender, receiver, amount=100.0, illicit=False, currency=
     return (no, time, "1", sender, "2", receiver, received, currency, amount, currency, "ACH", illicit)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def ledger():
     """Few accounts and few times, so that ties, cycles and self-transfers are common; a chain of 40 accounts."""
@@ -129,3 +133,5 @@ def test_each_shape_is_found(spark):
     labelled = {(r["account_id"], r["typology"], r["evidence_account"]) for r in label_alerts(alerts, table).collect()}
     assert {("cycle2", "CYCLE", f"cycle{i}") for i in (0, 1, 3, 4)} <= labelled
     assert ("shop1", "UNSPECIFIED", None) in labelled
+    # Every kind of shape was joined with the alerts on its own, so one join is left.
+    assert plan_of(label_alerts(alerts, table)).count("Join") == 1
