@@ -24,20 +24,11 @@ CHECKS = ["timestamp", "bank", "account", "amount", "label"]
 def parse_ledger_time(c: Column) -> Column:
     """Parse ledger time text to TIMESTAMP_NTZ; null when malformed or impossible.
 
-    One pattern match checks the shape; the five fields are then cut at the
-    separators, and an impossible date or time gives null.
+    One pattern match checks the shape; the text is then cast as a whole, with the
+    separators that a cast expects, and an impossible date or time gives null.
     """
-    date_part = F.substring_index(c, " ", 1)
-    time_part = F.substring_index(c, " ", -1)
-    fields = [
-        F.substring_index(date_part, "/", 1),
-        F.substring_index(F.substring_index(date_part, "/", 2), "/", -1),
-        F.substring_index(date_part, "/", -1),
-        F.substring_index(time_part, ":", 1),
-        F.substring_index(time_part, ":", -1),
-    ]
-    ints = [f.try_cast("int") for f in fields]
-    return F.when(c.rlike(_TIME_PATTERN), F.try_make_timestamp_ntz(*ints, F.lit(0)))
+    text = F.concat(F.translate(c, "/", "-"), F.lit(":00"))
+    return F.when(c.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def _amount_ok(c: Column) -> Column:

@@ -18,10 +18,11 @@ from ledgerlens.schemas import ACCOUNT_FIELDS, RAW_FIELDS, TRANSFER_COLUMNS
 def check_lines(raw: DataFrame) -> DataFrame:
     """Raw lines plus ``reason``: the first failing check, null when valid.
 
-    Also carries ``_time``, the parsed time, so typing does not parse twice.
+    Also carries ``_time``, the parsed time. It is exploded from an array of one, because a
+    plain column would be parsed again in every filter that uses it.
     """
     c = F.col
-    return raw.withColumn("_time", parse_ledger_time(c("timestamp"))).withColumn(
+    return raw.select("*", F.explode(F.array(parse_ledger_time(c("timestamp")))).alias("_time")).withColumn(
         "reason",
         failing_check(
             c("_time"),

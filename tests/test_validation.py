@@ -83,3 +83,9 @@ def test_sums_keep_small_and_large_amounts(spark):
     amounts = spark.createDataFrame([("0.00000012",), ("1234567890123456789.5",)], "a string")
     total = amounts.agg(F.sum(money(F.col("a")))).first()[0]
     assert str(total) == "1234567890123456789.5000001200"
+
+
+def test_a_time_is_parsed_once_whatever_uses_it(spark):
+    late = normalize_transactions(raw_rows(spark, [line(1, "2024/03/01 00:00", "1", "A", "2", "B", "1.00")])).where("timestamp > '2024-01-01'")
+    assert late.count() == 1
+    assert late._jdf.queryExecution().executedPlan().toString().count("RLIKE(timestamp") == 1
