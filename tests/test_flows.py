@@ -87,6 +87,10 @@ def test_rest_time_and_pass_through(spark, ledger):
     assert found == {k: (len(v), sum(v)) for k, v in passed.items() if any(v)}
 
 
+def test_rest_time_reads_transfers_once(spark, ledger):
+    assert plan_of(money_rest_time(spark.createDataFrame(ledger, TRANSFER_SCHEMA))).count("Scan ExistingRDD") == 1
+
+
 def test_unusual_transfers(spark, ledger):
     rows = ledger + [transfer(2000, 299, "A", "B", 9e6, currency=None), transfer(2001, 299, "A", "B", 9e6, currency=None)]
     expected = {}
