@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlens.operators.activity import unusual_transfers
 from ledgerlens.operators.exposure import illicit_exposure, sent_by
-from ledgerlens.operators.flows import money_rest_time, pass_through_accounts
+from ledgerlens.operators.flows import in_buckets, money_rest_time, pass_through_accounts, payments_out, receipts_in
 from ledgerlens.operators.typologies import find_shapes, label_alerts
 from ledgerlens.schemas import TRANSFER_SCHEMA
 
@@ -103,6 +103,11 @@ def test_unusual_transfers(spark, ledger):
     assert {2000, 2001} <= expected.keys()
 
 
+def test_receipts_and_payments_share_the_repeats(spark, ledger):
+    table = spark.createDataFrame([r for r in ledger if r[3] != r[5]], TRANSFER_SCHEMA)
+    assert in_buckets(receipts_in(table)).count() == payments_out(table).count() == 2 * table.count()
+
+
 def test_each_shape_is_found(spark):
     rows, no = [], 0
 
