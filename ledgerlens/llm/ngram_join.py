@@ -76,42 +76,62 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(out)
 
 
-@cache
-def scheme(band: int) -> tuple[int, int, int]:
-    """For sets of up to ``2 ** (band + 1)`` elements: groups, partitions in each, how many a subset takes.
+def _at_least(mean: float, least: int) -> float:
+    """The chance that a partition with ``mean`` elements on average has ``least`` or more."""
+    return 1 - sum(math.exp(-mean) * mean**n / math.factorial(n) for n in range(least))
 
-    Chosen so that two sets of that size at the threshold miss each other with a chance
-    of ``_MISS`` at most. Small sets take two partitions of three, for more elements in
-    a signature; large ones have enough in a single partition.
-    """
-    size = 2 ** (band + 1)
+
+def _miss(size: float, groups: int, of: int, take: int, least: int) -> float:
+    """The chance that two sets of ``size`` elements, at the threshold, share no signature."""
     shared = 2 * size * SIMILAR / (100 + SIMILAR)
     differing = 2 * (size - shared)
-    of, take = (3, 2) if size <= 256 else (1, 1)
-    groups = 4
-    while True:
-        same = math.exp(-differing / (groups * of)) * (1 - math.exp(-shared / (groups * of)))
-        hit = sum(math.comb(of, n) * same**n * (1 - same) ** (of - n) for n in range(take, of + 1))
-        if (1 - hit) ** groups <= _MISS:
-            return groups, of, take
-        groups += 1 + groups // 32
+    partitions = groups * of
+    same = math.exp(-differing / partitions) * _at_least(shared / partitions, least)
+    return sum(math.comb(of, n) * same**n * (1 - same) ** (of - n) for n in range(take)) ** groups
+
+
+@cache
+def scheme(band: int) -> tuple[int, int, int, int]:
+    """How sets of up to ``2 ** (band + 1)`` elements get signatures.
+
+    Returns the groups, the partitions in each, how many of them a subset takes, and the
+    elements that each must have. Two sets of the band at the threshold miss each other
+    with a chance of ``_MISS`` at most. Partitions with fewer elements give no signature:
+    one common passage can fill them, and then unrelated texts would meet. Small sets have
+    few elements in any partition, so they take two partitions of six.
+    """
+    upper = 2 ** (band + 1)
+    # The smaller set of a pair may be from the band below.
+    sizes = [upper * (SIMILAR + 100) / 400, upper * 0.6, upper * 0.8, upper]
+    of, take = (6, 2) if upper <= 128 else (1, 1)
+    found = []
+    for least in range(1, 2 if take > 1 else 9):
+        groups = 4
+        while max(_miss(size, groups, of, take, least) for size in sizes) > _MISS:
+            groups += 1 + groups // 32
+            if groups > upper:
+                break
+        else:
+            usual = groups * _at_least(0.7 * upper / (groups * of), least) ** take
+            found.append((usual, groups, of, take, least))
+    return min(found)[1:]
 
 
 def _band_signatures(elements: np.ndarray, band: int) -> np.ndarray:
-    groups, of, take = scheme(band)
+    groups, of, take, least = scheme(band)
     mixed = (elements ^ (elements >> np.uint64(32))) * _STEP
     partition = ((mixed >> np.uint64(33)) % np.uint64(groups * of)).astype(np.int64)
     content = np.zeros(groups * of, np.uint64)
     np.add.at(content, partition, (mixed ^ np.uint64(band + 1)) * _STEP)
     content = content.reshape(groups, of)
+    enough = (np.bincount(partition, minlength=groups * of) >= least).reshape(groups, of)
     out = []
     for subset in itertools.combinations(range(of), take):
-        chosen = content[:, subset]
         signature = np.full(groups, 1 + sum(1 << n for n in subset), np.uint64) + np.arange(groups, dtype=np.uint64) * _STEP
-        for column in chosen.T:
+        for column in content[:, subset].T:
             signature = (signature ^ column) * _STEP
             signature ^= signature >> np.uint64(29)
-        out.append(signature[chosen.any(axis=1)])
+        out.append(signature[enough[:, subset].all(axis=1)])
     return np.concatenate(out)
 
 
@@ -287,9 +307,18 @@ def _compare_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(("a", "b", "apart"), np.concatenate(found, axis=1))))
 
 
+def _looked_up(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``table``, where every ``id`` is looked up once, however many rows it has."""
+    own = F.collect_list(F.struct(*(c for c in rows.columns if c != "id"))).alias("own")
+    found = rows.groupBy("id").agg(own).join(table, "id")
+    return found.select("id", F.explode("own").alias("own"), *(c for c in table.columns if c != "id")).select(
+        "id", "own.*", *(c for c in table.columns if c != "id")
+    )
+
+
 def _unmet(crowded: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Possible pairs of different groups among all rows that share a crowded signature."""
-    rows = store(_selective(crowded).join(groups, "id"), "crowded")
+    rows = store(_looked_up(_selective(crowded), groups), "crowded")
     sizes = rows.groupBy("signature", "group").agg(F.count("*").alias("rows"))
     sizes = sizes.groupBy("signature").agg(F.max(F.struct("rows", "group")).alias("top"), F.sum("rows").alias("rows"))
     # Only rows outside a signature's largest group have anything to meet.
@@ -300,7 +329,7 @@ def _unmet(crowded: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame
         F.ceil(F.col("rows") / _BLOCK).alias("right_blocks"),
     )
     bits = nodes.select(F.col("doc_id").alias("id"), "bits")
-    rows = rows.join(mixed, "signature").join(bits, "id")
+    rows = _looked_up(rows.join(mixed, "signature"), bits)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).alias(own)

@@ -1,6 +1,7 @@
 """Text operators against brute force, exact round trips and held-out labels, on small made-up rows."""
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -132,6 +133,21 @@ def test_sets_that_meet_once_are_candidates(spark):
     assert [tuple(r) for r in pairs.collect()] == [(1, 2)] and crowded.count() == 0
 
 
+def test_signatures_tell_a_common_passage_from_similar_texts():
+    """Texts around one passage seldom share a signature; sets at the threshold always do."""
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 2**63, 16, dtype=np.uint64)
+    found = [set(ngram_join.signatures(np.unique(np.append(rng.integers(0, 2**63, 130, dtype=np.uint64), passage)))) for _ in range(150)]
+    met = sum(not a.isdisjoint(b) for a, b in itertools.combinations(found, 2))
+    assert met < 0.05 * 150 * 149 / 2
+    for shared in (51, 60, 96, 150, 192, 420, 900, 3000):
+        for _ in range(50):
+            own = shared // 6
+            elements = rng.integers(0, 2**63, shared + 2 * own, dtype=np.uint64)
+            a, b = np.unique(elements[: shared + own]), np.unique(np.append(elements[:shared], elements[shared + own :]))
+            assert np.intersect1d(ngram_join.signatures(a), ngram_join.signatures(b)).size
+
+
 def test_line_index_is_reversible(spark, docs, rows):
     index = line_dedup.LineIndex.empty(spark).insert(docs)
     cleaned = {r["doc_id"]: r for r in index.clean(docs).collect()}
